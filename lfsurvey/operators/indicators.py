@@ -109,12 +109,37 @@ POVERTY_INPUTS = ("fexp", "ingpc")
 
 # ------------------------------------------------------------ batch profile
 
-def harmonized_fields(age, sex, status, weight, income, study, secemp=None,
-                      size=None, ruc=None, category=None) -> list[Column]:
+def sector_from_code(secemp) -> Column:
+    """Employment sector from the survey's own sector code, 4 (unknown) when missing."""
+    return F.coalesce(tx.lenient_number(secemp).try_cast("int"), F.lit(4))
+
+
+def sector_from_firm(size, ruc, category) -> Column:
+    """Employment sector derived when a file has no sector code.
+
+    Size class 2 is formal; size class 1 is formal with tax registration (RUC)
+    1 and informal otherwise; else job category 10 (domestic work) is 3; else 4.
+    """
+    s, r, d = tx.lenient_number(size), tx.lenient_number(ruc), tx.lenient_number(category)
+    return (F.when(s == 2, 1).when((s == 1) & (r == 1), 1).when(s == 1, 2)
+            .when(d == 10, 3).otherwise(4))
+
+
+def not_studying_flag(study) -> Column:
+    """Code 2, or text no / 0 / n / ninguno / empty (any case); a missing cell is false."""
+    study_c = tx.col_(study)
+    return F.coalesce(
+        (tx.lenient_number(study_c) == 2) | F.lower(study_c).isin("no", "0", "n", "ninguno", ""),
+        F.lit(False))
+
+
+def harmonized_fields(age, sex, status, weight, income, study, sector: Column) -> list[Column]:
     """Per-person fields of the batch profile from raw text cells.
 
-    ``secemp`` gives the sector when present (4 when missing); without it the
-    sector follows firm size, tax registration and job category.
+    Age, sex and status are lenient numbers; the weight keeps its first run of
+    digits and dots; income outside (0, 999999) is missing.  Working age needs
+    age 15+ and a positive weight, the labour force adds status 1-8 and
+    employment status 1-6; a missing value makes a flag false.
     """
     age_v = tx.lenient_number(age)
     status_v = tx.lenient_number(status)
@@ -122,19 +147,7 @@ def harmonized_fields(age, sex, status, weight, income, study, secemp=None,
     pet = F.coalesce((age_v >= 15) & (weight_v > 0), F.lit(False))
     pea = pet & F.coalesce(status_v.between(1, 8), F.lit(False))
     occ = pea & F.coalesce(status_v.between(1, 6), F.lit(False))
-    if secemp is not None:
-        sector = F.coalesce(tx.lenient_number(secemp).try_cast("int"), F.lit(4))
-    else:
-        s, r, d = tx.lenient_number(size), tx.lenient_number(ruc), tx.lenient_number(category)
-        sector = (F.when(s == 2, 1).when((s == 1) & (r == 1), 1).when(s == 1, 2)
-                  .when(d == 10, 3).otherwise(4))
-    if study is None:
-        not_studying = F.lit(None).cast("boolean")
-    else:
-        study_c = tx.col_(study)
-        not_studying = F.coalesce(
-            (tx.lenient_number(study_c) == 2) | F.lower(study_c).isin("no", "0", "n", "ninguno", ""),
-            F.lit(False))
+    not_studying = F.lit(None).cast("boolean") if study is None else not_studying_flag(study)
     return [
         age_v.alias("age"),
         tx.lenient_number(sex).alias("sex"),
@@ -155,13 +168,12 @@ def batch_extra_fields(hours, industry) -> list[Column]:
     return [h.alias("hours"), manuf.alias("manufacturing")]
 
 
-def batch_measures(has_study: Column | bool = True, has_hours: Column | bool = True,
-                   has_industry: Column | bool = True) -> list[Column]:
+def batch_measures(has_study: Column | bool = True, has_industry: Column | bool = True) -> list[Column]:
     """The sixteen batch-profile rates over harmonised fields, in report order.
 
-    Flags say whether the group's source file has a study, hours or industry
-    column; without one, NiNi or manufacturing is NULL and child labour drops
-    the hours test.
+    Flags say whether the group's source file has a study or industry column;
+    without one, NiNi or manufacturing is NULL.  A file without an hours
+    column has NULL ``hours``, which drops the hours test of child labour.
     """
     w = F.col("weight")
     status, age, sex = F.col("status"), F.col("age"), F.col("sex")
@@ -194,7 +206,7 @@ def batch_measures(has_study: Column | bool = True, has_hours: Column | bool = T
     child = age.between(5, 14)
     worked = status.between(1, 6)
     hours_test = F.coalesce(F.col("hours"), F.lit(0.0)) > 0
-    child_work = F.when(_lit(has_hours), worked | hours_test).otherwise(worked)
+    child_work = worked | hours_test
     return [
         P(b_pea, B(pet)).alias("tpg"),
         P(b_pea, B()).alias("tpb"),

@@ -21,10 +21,16 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "lfsurvey",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session with the survey defaults, overridden by ``conf``."""
+    """Get or create a session with the survey defaults, overridden by ``conf``.
+
+    In local mode the driver is the only JVM, so it gets the memory an
+    executor would have on a cluster.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", "8g")
     for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
