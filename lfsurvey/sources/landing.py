@@ -222,3 +222,30 @@ def explode_cells(df: DataFrame, text: Column, sep: Column, keep: tuple[str, ...
     value = F.when(F.col("_i") < F.size("_fields"),
                    F.nullif(F.element_at("_fields", F.col("_i") + 1), F.lit("")))
     return cells.select(*keep, "row_no", "column", value.alias("value"))
+
+
+def union_by_name(files: DataFrame) -> DataFrame:
+    """Delimited files of any layout stacked into one wide table by column name.
+
+    Each file's delimiter and header come from its first lines; names are
+    trimmed and lower-cased, and a column absent from a file is NULL for its
+    rows.  Repeated rows are kept.  Only the distinct column names (schema
+    metadata) reach the driver, to declare the output columns.
+    """
+    text = decode_latin1(F.col("content"))
+    head = first_lines(text)
+    prof = files.select("path", text.alias("_text"), head.alias("_head"))
+    prof = prof.select("path", "_text", detect_separator(F.col("_head")).alias("sep"), "_head") \
+        .filter(F.col("sep").isNotNull())
+    prof = prof.select("path", "_text", "sep", F.transform(
+        F.split(F.element_at("_head", 1), F.col("sep"), -1), lambda h: F.lower(tx.strip(h))).alias("_cols"))
+    names = [r[0] for r in prof.select(F.explode("_cols")).distinct().orderBy(F.col("col")).collect()]
+    rows = prof.select("path", "sep", "_cols",
+                       F.posexplode(F.slice(text_lines(F.col("_text")), 2, 2147483646)).alias("_i", "_line"))
+    rows = rows.select("path", (F.col("_i") + 1).alias("row_no"), "_cols",
+                       F.split("_line", F.col("sep"), -1).alias("_f")).filter(F.size("_f") <= F.size("_cols"))
+
+    def cell(name):
+        p = F.array_position("_cols", name).cast("int")
+        return F.when((p > 0) & (p <= F.size("_f")), F.nullif(F.element_at("_f", p), F.lit(""))).alias(name)
+    return rows.select("path", "row_no", *[cell(n) for n in names if n])
