@@ -210,10 +210,10 @@ def explode_cells(df: DataFrame, text: Column, sep: Column, keep: tuple[str, ...
     from 1; a cell is NULL when empty or missing from a short line; a line
     with more fields than the header gives no rows.
     """
-    lined = df.select(*keep, sep.alias("_sep"), text_lines(text).alias("_lines")) \
-        .filter(F.col("_sep").isNotNull() & (F.size("_lines") > 0))
+    lined = df.select(*keep, sep.alias("_sep"), text_lines(text).alias("_lines"))
+    ok = F.col("_sep").isNotNull() & (F.size("_lines") > 0)
     lined = lined.select(*keep, F.split(F.element_at("_lines", 1), F.col("_sep"), -1).alias("_header"),
-                         F.slice("_lines", 2, 2147483646).alias("_data"), "_sep")
+                         F.when(ok, F.slice("_lines", 2, 2147483646)).alias("_data"), "_sep")
     rows = lined.select(*keep, "_header", "_sep", F.posexplode("_data").alias("_pos", "_line"))
     rows = rows.select(*keep, "_header", (F.col("_pos") + 1).alias("row_no"),
                        F.split("_line", F.col("_sep"), -1).alias("_fields"))
@@ -235,13 +235,13 @@ def union_by_name(files: DataFrame) -> DataFrame:
     text = decode_latin1(F.col("content"))
     head = first_lines(text)
     prof = files.select("path", text.alias("_text"), head.alias("_head"))
-    prof = prof.select("path", "_text", detect_separator(F.col("_head")).alias("sep"), "_head") \
-        .filter(F.col("sep").isNotNull())
+    prof = prof.select("path", "_text", detect_separator(F.col("_head")).alias("sep"), "_head")
     prof = prof.select("path", "_text", "sep", F.transform(
         F.split(F.element_at("_head", 1), F.col("sep"), -1), lambda h: F.lower(tx.strip(h))).alias("_cols"))
     names = [r[0] for r in prof.select(F.explode("_cols")).distinct().orderBy(F.col("col")).collect()]
     rows = prof.select("path", "sep", "_cols",
-                       F.posexplode(F.slice(text_lines(F.col("_text")), 2, 2147483646)).alias("_i", "_line"))
+                       F.posexplode(F.when(F.col("sep").isNotNull(),
+                                           F.slice(text_lines(F.col("_text")), 2, 2147483646))).alias("_i", "_line"))
     rows = rows.select("path", (F.col("_i") + 1).alias("row_no"), "_cols",
                        F.split("_line", F.col("sep"), -1).alias("_f")).filter(F.size("_f") <= F.size("_cols"))
 
