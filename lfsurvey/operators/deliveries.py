@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 DELIVERY_KEYS = ("source_file", "file_modified")
 LINE_KEYS = ("source_file", "file_modified", "line_no")
@@ -28,9 +29,18 @@ def latest_lines(rows: DataFrame) -> DataFrame:
 
     The semi join against the per-file maximum is broadcast by adaptive
     execution when the file list is small and falls back to a shuffle join
-    otherwise; the de-duplication shuffles on the full line key, which spreads
-    even a file holding a third of all rows over many tasks.
+    otherwise.  Copies are collapsed by numbering the rows of each line key
+    after a shuffle on the full key (file, delivery, line), which spreads even
+    a file holding a third of all rows over many tasks; unlike an aggregate,
+    the map side only forwards rows, so the text cells need no aggregation
+    buffers.
     """
     latest = latest_deliveries(rows)
     kept = rows.join(latest, list(DELIVERY_KEYS), "left_semi")
-    return kept.dropDuplicates(list(LINE_KEYS))
+    return dedupe_lines(kept)
+
+
+def dedupe_lines(rows: DataFrame) -> DataFrame:
+    """One row per line key; the rows sharing a key are identical copies, so any one is kept."""
+    per_line = Window.partitionBy(*LINE_KEYS).orderBy(*LINE_KEYS)
+    return rows.withColumn("_copy", F.row_number().over(per_line)).filter(F.col("_copy") == 1).drop("_copy")

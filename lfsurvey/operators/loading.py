@@ -25,9 +25,103 @@ def _any(flags: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, flags) if flags else F.lit(False)
 
 
+# ---------------------------------------------------------------- staged coercion
+#
+# Coercion runs as four narrow projections instead of one wide expression per
+# column: trim once, validate the trimmed text, cast it, then derive overflow
+# flags and the reject reason from the casts.  Each step references the
+# previous step's columns, so no cell is trimmed or matched twice and every
+# step stays small enough for generated code.
+
+def _kind(c: str, doubles, bigints, ids, strings, trimmed: bool) -> str:
+    if c in doubles:
+        return "double"
+    if c in bigints:
+        return "bigint"
+    if c in ids:
+        return "id"
+    if c == "ciudad":
+        return "geo"
+    if c in strings:
+        return "trimmed" if trimmed else "text"
+    return "int"
+
+
+def _staged_coercion(lines: DataFrame, kinds: dict[str, str], keep: list, names: list[str]) -> DataFrame:
+    """``names`` (the ``keep`` columns) plus typed ``v_<col>`` and overflow ``of_<col>`` per column."""
+    cols = list(kinds)
+    # 1. trim (numbers) or clean (decimals) each cell once
+    step1 = []
+    for c in cols:
+        k = kinds[c]
+        if k in ("int", "bigint", "id"):
+            step1.append(tx.strip(c).alias(f"t_{c}"))
+        elif k == "double":
+            step1.append(tx.strip(F.translate(F.replace(F.col(c), F.lit(" "), F.lit("")), ",", "."))
+                         .alias(f"t_{c}"))
+        else:
+            step1.append(tx.strip(c).alias(f"t_{c}"))
+            step1.append(F.col(c).alias(f"r_{c}"))
+    s1 = lines.select(*keep, *step1)
+    # 2. validate the trimmed text
+    step2 = []
+    for c in cols:
+        k, t = kinds[c], F.col(f"t_{c}")
+        if k in ("int", "bigint", "id"):
+            step2 += [t, t.rlike(tx._INT_RX).alias(f"ok_{c}")]
+        elif k == "double":
+            step2 += [t, t.rlike(tx._DECIMAL_RX).alias(f"ok_{c}")]
+        else:
+            missing = F.col(f"r_{c}").isNull() | t.isin(*tx.NULL_TOKENS)
+            if k == "text":
+                v = F.when(~missing, F.col(f"r_{c}"))
+            else:
+                v = F.when(~missing, t)
+            step2.append(v.alias(f"v_{c}"))
+    s2 = s1.select(*names, *step2)
+    # 3. cast the valid text
+    step3 = []
+    for c in cols:
+        k = kinds[c]
+        if k in ("int", "bigint"):
+            step3 += [F.col(f"ok_{c}"), F.when(F.col(f"ok_{c}"), F.col(f"t_{c}").try_cast(k)).alias(f"v_{c}")]
+        elif k == "id":
+            digits = F.length(F.col(f"t_{c}")) - F.col(f"t_{c}").startswith("-").cast("int")
+            step3 += [(F.col(f"ok_{c}") & (digits > 38)).alias(f"of_{c}"),
+                      F.when(F.col(f"ok_{c}") & (digits <= 38), F.col(f"t_{c}").try_cast(S.ID_TYPE))
+                      .alias(f"v_{c}")]
+        elif k == "double":
+            step3.append(F.when(F.col(f"ok_{c}"), F.col(f"t_{c}").try_cast("double")).alias(f"d_{c}"))
+        elif k == "geo":
+            v = F.col(f"v_{c}")
+            step3.append(F.when(F.length(v) < 6, F.lpad(v, 6, "0")).otherwise(v).alias(f"v_{c}"))
+        else:
+            step3.append(F.col(f"v_{c}"))
+    s3 = s2.select(*names, *step3)
+    # 4. overflow flags and finite decimals
+    step4 = []
+    for c in cols:
+        k = kinds[c]
+        if k in ("int", "bigint"):
+            step4 += [F.col(f"v_{c}"), (F.col(f"ok_{c}") & F.col(f"v_{c}").isNull()).alias(f"of_{c}")]
+        elif k == "id":
+            step4 += [F.col(f"v_{c}"), F.col(f"of_{c}")]
+        elif k == "double":
+            d = F.col(f"d_{c}")
+            step4.append(F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d).alias(f"v_{c}"))
+        else:
+            step4.append(F.col(f"v_{c}"))
+    return s3.select(*names, *step4)
+
+
+def _flag_any(cols: list[str]) -> Column:
+    return _any([F.col(f"of_{c}") for c in cols])
+
+
 # ---------------------------------------------------------------- persons
 
 def person_value(c: str) -> Column:
+    """Typed value of one raw person cell (a single-column form of the staged coercion)."""
     if c in S.PERSON_DOUBLE:
         return tx.parse_decimal(c)
     if c in S.PERSON_BIGINT:
@@ -41,6 +135,10 @@ def person_value(c: str) -> Column:
     return tx.parse_integer(c, "int")
 
 
+PERSON_KINDS = {c: _kind(c, S.PERSON_DOUBLE, S.PERSON_BIGINT, S.PERSON_IDS, S.PERSON_STRING, False)
+                for c in S.PERSON_COLUMNS}
+
+
 def person_reject_reason() -> Column:
     """First loading rule a raw person line breaks, NULL when the line loads.
 
@@ -55,6 +153,10 @@ def person_reject_reason() -> Column:
     overflow = _any([tx.integer_overflows(c, "int") for c in S.PERSON_INT]
                     + [tx.integer_overflows(c, "bigint") for c in S.PERSON_BIGINT])
     long_id = _any([F.coalesce(tx.digit_count(c) > 38, F.lit(False)) for c in S.PERSON_IDS])
+    return _person_reason(ciudad, periodo, area, area_ok, overflow, long_id)
+
+
+def _person_reason(ciudad, periodo, area, area_ok, overflow, long_id) -> Column:
     return (
         F.when(ciudad.isNull(), "ciudad_missing")
         .when(~tx.is_six_digits(periodo), "periodo_invalid")
@@ -69,11 +171,17 @@ def coerce_person_lines(lines: DataFrame, keep_raw: tuple[str, ...] = ()) -> Dat
 
     ``keep_raw`` names raw cells to carry along as ``raw_<name>``.
     """
-    return lines.select(
-        *LINE_KEYS,
-        person_reject_reason().alias(REJECT_REASON),
-        *[F.col(c).alias(f"raw_{c}") for c in keep_raw],
-        *[person_value(c).cast(S.PERSON_SCHEMA[c].dataType).alias(c) for c in S.PERSON_COLUMNS],
+    keep = [*LINE_KEYS, *[F.col(c).alias(f"raw_{c}") for c in keep_raw]]
+    names = [*LINE_KEYS, *[f"raw_{c}" for c in keep_raw]]
+    staged = _staged_coercion(lines, PERSON_KINDS, keep, names)
+    area = F.col("v_area")
+    area_ok = F.coalesce(area.rlike(r"^[0-9]+$") & area.try_cast("int").between(0, 255), F.lit(False))
+    ints = [c for c in S.PERSON_COLUMNS if PERSON_KINDS[c] in ("int", "bigint")]
+    reason = _person_reason(F.col("v_ciudad"), F.col("v_periodo"), area, area_ok,
+                            _flag_any(ints), _flag_any(list(S.PERSON_IDS)))
+    return staged.select(
+        *names[:3], reason.alias(REJECT_REASON), *names[3:],
+        *[F.col(f"v_{c}").cast(S.PERSON_SCHEMA[c].dataType).alias(c) for c in S.PERSON_COLUMNS],
     )
 
 
@@ -82,15 +190,34 @@ def person_load(rows: DataFrame, keep_raw: tuple[str, ...] = ()) -> DataFrame:
     return coerce_person_lines(latest_lines(rows), keep_raw)
 
 
+def loadable(tagged: DataFrame) -> DataFrame:
+    """Tagged lines without a reject reason, reason column dropped.
+
+    The reason is computed once, in the staged projections.  A filter on it
+    would otherwise be pushed below those projections with the reason
+    expanded in place, evaluating every cell's checks a second time; the
+    partition-id column (non-deterministic, so filters stay above it) keeps
+    the filter where the reason already exists.
+    """
+    return (tagged.withColumn("_part", F.spark_partition_id())
+            .filter(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON, "_part"))
+
+
+def rejected(tagged: DataFrame) -> DataFrame:
+    """Tagged lines with a reject reason (see :func:`loadable`)."""
+    return tagged.withColumn("_part", F.spark_partition_id()).filter(
+        F.col(REJECT_REASON).isNotNull()).drop("_part")
+
+
 def load_person_table(rows: DataFrame) -> DataFrame:
     """The typed person table: line keys plus the 84 survey columns of every loadable line."""
-    return person_load(rows).filter(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON)
+    return loadable(person_load(rows))
 
 
 def person_rejects(rows: DataFrame) -> DataFrame:
     """Person lines the typed table cannot hold, with the first rule each breaks and its raw codes."""
     tagged = person_load(rows, keep_raw=("ciudad", "periodo", "area"))
-    return tagged.filter(F.col(REJECT_REASON).isNotNull()).select(
+    return rejected(tagged).select(
         "source_file", "line_no", F.col(REJECT_REASON).alias("reason"),
         "raw_ciudad", "raw_periodo", "raw_area",
     )
@@ -99,6 +226,7 @@ def person_rejects(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- dwellings
 
 def dwelling_value(c: str) -> Column:
+    """Typed value of one raw dwelling cell; text cells are trimmed."""
     if c in S.DWELLING_DOUBLE:
         return tx.parse_decimal(c)
     if c in S.DWELLING_BIGINT:
@@ -112,6 +240,18 @@ def dwelling_value(c: str) -> Column:
     return tx.parse_integer(c, "int")
 
 
+DWELLING_KINDS = {c: _kind(c, S.DWELLING_DOUBLE, S.DWELLING_BIGINT, S.DWELLING_IDS, S.DWELLING_STRING, True)
+                  for c in S.DWELLING_COLUMNS}
+
+
+def _dwelling_reason(periodo, overflow, long_id) -> Column:
+    return (
+        F.when(periodo.isNull(), "periodo_missing")
+        .when(overflow, "integer_overflow")
+        .when(long_id, "id_overflow")
+    )
+
+
 def dwelling_reject_reason() -> Column:
     """First loading rule a raw dwelling line breaks, NULL when the line loads.
 
@@ -121,18 +261,17 @@ def dwelling_reject_reason() -> Column:
     overflow = _any([tx.integer_overflows(c, "int") for c in S.DWELLING_INT]
                     + [tx.integer_overflows(c, "bigint") for c in S.DWELLING_BIGINT])
     long_id = _any([F.coalesce(tx.digit_count(c) > 38, F.lit(False)) for c in S.DWELLING_IDS])
-    return (
-        F.when(tx.trimmed_text("periodo").isNull(), "periodo_missing")
-        .when(overflow, "integer_overflow")
-        .when(long_id, "id_overflow")
-    )
+    return _dwelling_reason(tx.trimmed_text("periodo"), overflow, long_id)
 
 
 def coerce_dwelling_lines(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        *LINE_KEYS,
-        dwelling_reject_reason().alias(REJECT_REASON),
-        *[dwelling_value(c).cast(S.DWELLING_SCHEMA[c].dataType).alias(c) for c in S.DWELLING_COLUMNS],
+    """Line keys, the reject reason and all 105 typed dwelling columns."""
+    staged = _staged_coercion(lines, DWELLING_KINDS, list(LINE_KEYS), list(LINE_KEYS))
+    ints = [c for c in S.DWELLING_COLUMNS if DWELLING_KINDS[c] in ("int", "bigint")]
+    reason = _dwelling_reason(F.col("v_periodo"), _flag_any(ints), _flag_any(list(S.DWELLING_IDS)))
+    return staged.select(
+        *LINE_KEYS, reason.alias(REJECT_REASON),
+        *[F.col(f"v_{c}").cast(S.DWELLING_SCHEMA[c].dataType).alias(c) for c in S.DWELLING_COLUMNS],
     )
 
 
@@ -142,12 +281,12 @@ def dwelling_load(rows: DataFrame) -> DataFrame:
 
 def load_dwelling_table(rows: DataFrame) -> DataFrame:
     """The typed dwelling table: line keys plus the 105 survey columns of every loadable line."""
-    return dwelling_load(rows).filter(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON)
+    return loadable(dwelling_load(rows))
 
 
 def dwelling_rejects(rows: DataFrame) -> DataFrame:
     tagged = dwelling_load(rows)
-    return tagged.filter(F.col(REJECT_REASON).isNotNull()).select(
+    return rejected(tagged).select(
         "source_file", "line_no", F.col(REJECT_REASON).alias("reason"))
 
 

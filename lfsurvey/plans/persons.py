@@ -16,7 +16,7 @@ from lfsurvey.operators import indicators as ind
 from lfsurvey.operators import loading as ld
 from lfsurvey.operators.deliveries import latest_lines
 from lfsurvey.functions.text import pad_geo_code
-from lfsurvey.operators.harmonize import batch_field_columns, indicator_input_files
+from lfsurvey.operators.harmonize import BATCH_INPUTS, batch_field_columns, indicator_input_files
 from lfsurvey.schemas import INDICATOR_NAMES
 from lfsurvey.sources import tables as src
 
@@ -150,18 +150,12 @@ def geo_dictionary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- batch profile
 
-def _batch_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded persons with their period, area and harmonised batch fields, in one pass."""
+def _batch_persons(spark: SparkSession, data_dir: str, *typed: str) -> DataFrame:
+    """Loaded persons with their period, area, harmonised batch fields and ``typed`` columns."""
     lines = latest_lines(src.person_rows(spark, data_dir))
-    periodo = F.col("periodo")
-    return lines.select(
-        "source_file", "file_modified",
-        ld.person_reject_reason().alias(ld.REJECT_REASON),
-        F.substring(periodo, 1, 4).try_cast("int").alias("anio"),
-        F.substring(periodo, 5, 2).try_cast("int").alias("periodo_num"),
-        ld.person_value("area").try_cast("int").alias("area"),
-        *batch_field_columns(),
-    ).filter(F.col(ld.REJECT_REASON).isNull())
+    tagged = ld.coerce_person_lines(lines, keep_raw=BATCH_INPUTS)
+    return ld.loadable(tagged).select(
+        *period_columns(), *typed, *batch_field_columns(prefix="raw_"))
 
 
 def batch_indicators_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,15 +204,7 @@ def profile_comparison_by_period(spark: SparkSession, data_dir: str) -> DataFram
     Both profiles are computed in a single aggregation over the loaded persons,
     each person carrying its typed survey codes and its harmonised fields.
     """
-    lines = latest_lines(src.person_rows(spark, data_dir))
-    periodo = F.col("periodo")
-    typed = [ld.person_value(c).alias(c) for c in ind.VIEW_INPUTS]
-    p = lines.select(
-        ld.person_reject_reason().alias(ld.REJECT_REASON),
-        F.substring(periodo, 1, 4).try_cast("int").alias("anio"),
-        F.substring(periodo, 5, 2).try_cast("int").alias("periodo_num"),
-        *typed, *batch_field_columns(),
-    ).filter(F.col(ld.REJECT_REASON).isNull())
+    p = _batch_persons(spark, data_dir, *[c for c in ind.VIEW_INPUTS])
     view = [m.alias(f"v_{n}") for m, n in zip(ind.view_measures(), INDICATOR_NAMES)]
     batch = [m.alias(f"b_{n}") for m, n in zip(ind.batch_measures(), INDICATOR_NAMES)]
     wide = p.groupBy(*PERIOD_KEYS).agg(*view, *batch)
