@@ -58,9 +58,11 @@ def strict_load(spark: SparkSession, data_dir: str, store: str, raise_on_failure
     failed and ``raise_on_failure`` is set, :class:`StrictLoadError` is raised.
     """
     raw = src.person_rows(spark, data_dir)
-    validation = ld.strict_file_validation(raw).persist()
+    checked = os.path.join(store, "validation")
+    ld.strict_file_validation(raw).write.mode("overwrite").parquet(checked)
+    validation = spark.read.parquet(checked)
     ok = validation.filter(F.col("status") == "ok").select("source_file")
-    typed = ld.load_person_table(raw).join(ok, "source_file", "left_semi")
+    typed = ld.load_person_table(raw.join(ok, "source_file", "left_semi"))
     sinks.write_fact_table(typed, os.path.join(store, sinks.PERSON_TABLE))
     latest = ld.person_load(raw).groupBy("source_file").agg(F.max("file_modified").alias("file_modified"))
     ledger = validation.join(latest, "source_file").select(
@@ -136,7 +138,7 @@ def declare_tables(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def archive_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of every landed archive; unreadable archives are logged and yield an error row."""
-    expanded = ls.archive_expand(src.landed_files(spark, data_dir)).persist()
+    expanded = ls.archive_expand(src.landed_files(spark, data_dir))
     n_bad = expanded.filter(F.col("error").isNotNull()).count()
     if n_bad:
         log.warning("%d archive(s) could not be read and were skipped", n_bad)
@@ -146,7 +148,7 @@ def archive_expand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_survey_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage new survey files: each winner's bytes are written under its staged name."""
     staged = st.stage_candidates(src.landed_files(spark, data_dir), src.file_ledger(spark, data_dir),
-                                 with_content=True).persist()
+                                 with_content=True)
     sinks.write_staged_files(staged, _out(spark, out_dir, "staged")).count()
     return staged.select(*st.STAGED_COLUMNS)
 
@@ -154,9 +156,9 @@ def stage_survey_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def offline_indicator_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch indicators for every staged person file; national and city report CSVs are written."""
     staged = st.stage_candidates(src.landed_files(spark, data_dir), None, with_content=True)
-    inputs = rp.staged_report_inputs(staged).persist()
+    inputs = rp.staged_report_inputs(staged)
     rp.warn_unusable(inputs)
-    national = rp.national_report(inputs).persist()
+    national = rp.national_report(inputs)
     out = _out(spark, out_dir, "reports")
     rp.write_report_csv(national, os.path.join(out, "indicadores_nac"), city=False)
     rp.write_report_csv(rp.city_report(inputs), os.path.join(out, "indicadores_ciudad"), city=True)
@@ -165,7 +167,7 @@ def offline_indicator_report(spark: SparkSession, data_dir: str, out_dir: str |
 
 def export_indicator_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch city indicators of the loaded person files, written as the labelled report CSVs."""
-    city = pp.indicators_by_city(spark, data_dir).persist()
+    city = pp.indicators_by_city(spark, data_dir)
     out = _out(spark, out_dir, "exports")
     rp.write_report_csv(city, os.path.join(out, "indicadores_ciudad"), city=True)
     rp.write_report_csv(pp.indicators_national(spark, data_dir), os.path.join(out, "indicadores_nac"), city=False)
@@ -174,7 +176,7 @@ def export_indicator_reports(spark: SparkSession, data_dir: str, out_dir: str |
 
 def load_indicator_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exported reports read back; national rows and city rows are appended to their tables."""
-    rows = rp.load_indicator_reports(src.landed_files(spark, data_dir)).persist()
+    rows = rp.load_indicator_reports(src.landed_files(spark, data_dir))
     out = _out(spark, out_dir, "report-tables")
     rows.filter(F.col("kind") == "nacional").drop("ciudad").write.mode("append").parquet(
         os.path.join(out, "indicadores_nacionales_reporte"))

@@ -266,3 +266,29 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each person file would load whole in strict mode, with its first bad line."""
     return ld.strict_file_validation(src.person_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- dwellings
+
+def dwellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed dwelling table built from the raw dwelling lines."""
+    return ld.load_dwelling_table(src.dwelling_rows(spark, data_dir))
+
+
+def weighted_households_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households (rows), distinct dwellings and expanded households per year, month and area.
+
+    Year and month are the digits of ``periodo`` (NULL unless both parts are
+    ASCII digits); ``area`` is the trimmed area text; NULL keys group together.
+    The distinct dwelling count is planned as a grouping on (keys, dwelling
+    id) first, so a large period is spread over many tasks.
+    """
+    y, m = F.substring("periodo", 1, 4), F.substring("periodo", 5, 2)
+    ok = y.rlike(r"^[0-9]+$") & m.rlike(r"^[0-9]+$")
+    d = dwellings(spark, data_dir).select(
+        F.when(ok, y.try_cast("int")).alias("anio"), F.when(ok, m.try_cast("int")).alias("periodo_num"),
+        "area", "id_vivienda", "fexp")
+    return d.groupBy("anio", "periodo_num", "area").agg(
+        F.count(F.lit(1)).alias("households"),
+        F.count_distinct("id_vivienda").alias("dwellings"),
+        F.sum("fexp").alias("weighted_households"))
