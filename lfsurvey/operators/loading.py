@@ -47,75 +47,82 @@ def _kind(c: str, doubles, bigints, ids, strings, trimmed: bool) -> str:
     return "int"
 
 
-def _staged_coercion(lines: DataFrame, kinds: dict[str, str], keep: list, names: list[str]) -> DataFrame:
-    """``names`` (the ``keep`` columns) plus typed ``v_<col>`` and overflow ``of_<col>`` per column."""
+def _sql_str(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_WS_SQL = _sql_str(tx.WHITESPACE_CHARS)
+_TOKENS_SQL = ", ".join(_sql_str(t) for t in tx.NULL_TOKENS)
+_INT_SQL = "'^-?[0-9]+$'"
+_DECIMAL_SQL = "'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _staged_coercion(lines: DataFrame, kinds: dict[str, str], keep: list[str], names: list[str]) -> DataFrame:
+    """``names`` (the ``keep`` expressions) plus typed ``v_<col>`` and overflow ``of_<col>`` per column.
+
+    The four steps are SQL expression lists, so each step is one call into
+    the JVM however many columns the table has.
+    """
     cols = list(kinds)
-    # 1. trim (numbers) or clean (decimals) each cell once
     step1 = []
     for c in cols:
         k = kinds[c]
-        if k in ("int", "bigint", "id"):
-            step1.append(tx.strip(c).alias(f"t_{c}"))
-        elif k == "double":
-            step1.append(tx.strip(F.translate(F.replace(F.col(c), F.lit(" "), F.lit("")), ",", "."))
-                         .alias(f"t_{c}"))
+        if k == "double":
+            step1.append(f"btrim(translate(replace({_q(c)}, ' ', ''), ',', '.'), {_WS_SQL}) AS {_q('t_' + c)}")
         else:
-            step1.append(tx.strip(c).alias(f"t_{c}"))
-            step1.append(F.col(c).alias(f"r_{c}"))
-    s1 = lines.select(*keep, *step1)
-    # 2. validate the trimmed text
+            step1.append(f"btrim({_q(c)}, {_WS_SQL}) AS {_q('t_' + c)}")
+        if k in ("text", "trimmed", "geo"):
+            step1.append(f"{_q(c)} AS {_q('r_' + c)}")
+    s1 = lines.selectExpr(*keep, *step1)
     step2 = []
     for c in cols:
-        k, t = kinds[c], F.col(f"t_{c}")
+        k, t = kinds[c], _q("t_" + c)
         if k in ("int", "bigint", "id"):
-            step2 += [t, t.rlike(tx._INT_RX).alias(f"ok_{c}")]
+            step2 += [t, f"{t} RLIKE {_INT_SQL} AS {_q('ok_' + c)}"]
         elif k == "double":
-            step2 += [t, t.rlike(tx._DECIMAL_RX).alias(f"ok_{c}")]
+            step2 += [t, f"{t} RLIKE {_DECIMAL_SQL} AS {_q('ok_' + c)}"]
         else:
-            missing = F.col(f"r_{c}").isNull() | t.isin(*tx.NULL_TOKENS)
-            if k == "text":
-                v = F.when(~missing, F.col(f"r_{c}"))
-            else:
-                v = F.when(~missing, t)
-            step2.append(v.alias(f"v_{c}"))
-    s2 = s1.select(*names, *step2)
-    # 3. cast the valid text
+            kept = _q("r_" + c) if k == "text" else t
+            step2.append(f"CASE WHEN {_q('r_' + c)} IS NULL OR {t} IN ({_TOKENS_SQL}) THEN NULL "
+                         f"ELSE {kept} END AS {_q('v_' + c)}")
+    s2 = s1.selectExpr(*map(_q, names), *step2)
     step3 = []
     for c in cols:
-        k = kinds[c]
+        k, t, ok, v = kinds[c], _q("t_" + c), _q("ok_" + c), _q("v_" + c)
         if k in ("int", "bigint"):
-            step3 += [F.col(f"ok_{c}"), F.when(F.col(f"ok_{c}"), F.col(f"t_{c}").try_cast(k)).alias(f"v_{c}")]
+            step3 += [ok, f"CASE WHEN {ok} THEN try_cast({t} AS {k.upper()}) END AS {v}"]
         elif k == "id":
-            digits = F.length(F.col(f"t_{c}")) - F.col(f"t_{c}").startswith("-").cast("int")
-            step3 += [(F.col(f"ok_{c}") & (digits > 38)).alias(f"of_{c}"),
-                      F.when(F.col(f"ok_{c}") & (digits <= 38), F.col(f"t_{c}").try_cast(S.ID_TYPE))
-                      .alias(f"v_{c}")]
+            digits = f"(length({t}) - CAST(startswith({t}, '-') AS INT))"
+            step3 += [f"({ok} AND {digits} > 38) AS {_q('of_' + c)}",
+                      f"CASE WHEN {ok} AND {digits} <= 38 THEN try_cast({t} AS DECIMAL(38,0)) END AS {v}"]
         elif k == "double":
-            step3.append(F.when(F.col(f"ok_{c}"), F.col(f"t_{c}").try_cast("double")).alias(f"d_{c}"))
+            step3.append(f"CASE WHEN {ok} THEN try_cast({t} AS DOUBLE) END AS {_q('d_' + c)}")
         elif k == "geo":
-            v = F.col(f"v_{c}")
-            step3.append(F.when(F.length(v) < 6, F.lpad(v, 6, "0")).otherwise(v).alias(f"v_{c}"))
+            step3.append(f"CASE WHEN length({v}) < 6 THEN lpad({v}, 6, '0') ELSE {v} END AS {v}")
         else:
-            step3.append(F.col(f"v_{c}"))
-    s3 = s2.select(*names, *step3)
-    # 4. overflow flags and finite decimals
+            step3.append(v)
+    s3 = s2.selectExpr(*map(_q, names), *step3)
     step4 = []
     for c in cols:
-        k = kinds[c]
+        k, v = kinds[c], _q("v_" + c)
         if k in ("int", "bigint"):
-            step4 += [F.col(f"v_{c}"), (F.col(f"ok_{c}") & F.col(f"v_{c}").isNull()).alias(f"of_{c}")]
+            step4 += [v, f"({_q('ok_' + c)} AND {v} IS NULL) AS {_q('of_' + c)}"]
         elif k == "id":
-            step4 += [F.col(f"v_{c}"), F.col(f"of_{c}")]
+            step4 += [v, _q("of_" + c)]
         elif k == "double":
-            d = F.col(f"d_{c}")
-            step4.append(F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d).alias(f"v_{c}"))
+            d = _q("d_" + c)
+            step4.append(f"CASE WHEN NOT isnan({d}) AND abs({d}) < double('inf') THEN {d} END AS {v}")
         else:
-            step4.append(F.col(f"v_{c}"))
-    return s3.select(*names, *step4)
+            step4.append(v)
+    return s3.selectExpr(*map(_q, names), *step4)
 
 
-def _flag_any(cols: list[str]) -> Column:
-    return _any([F.col(f"of_{c}") for c in cols])
+def _flag_any(cols: list[str]) -> str:
+    return " OR ".join(_q("of_" + c) for c in cols)
 
 
 # ---------------------------------------------------------------- persons
@@ -171,17 +178,22 @@ def coerce_person_lines(lines: DataFrame, keep_raw: tuple[str, ...] = ()) -> Dat
 
     ``keep_raw`` names raw cells to carry along as ``raw_<name>``.
     """
-    keep = [*LINE_KEYS, *[F.col(c).alias(f"raw_{c}") for c in keep_raw]]
     names = [*LINE_KEYS, *[f"raw_{c}" for c in keep_raw]]
+    keep = [*map(_q, LINE_KEYS), *[f"{_q(c)} AS {_q('raw_' + c)}" for c in keep_raw]]
     staged = _staged_coercion(lines, PERSON_KINDS, keep, names)
-    area = F.col("v_area")
-    area_ok = F.coalesce(area.rlike(r"^[0-9]+$") & area.try_cast("int").between(0, 255), F.lit(False))
     ints = [c for c in S.PERSON_COLUMNS if PERSON_KINDS[c] in ("int", "bigint")]
-    reason = _person_reason(F.col("v_ciudad"), F.col("v_periodo"), area, area_ok,
-                            _flag_any(ints), _flag_any(list(S.PERSON_IDS)))
-    return staged.select(
-        *names[:3], reason.alias(REJECT_REASON), *names[3:],
-        *[F.col(f"v_{c}").cast(S.PERSON_SCHEMA[c].dataType).alias(c) for c in S.PERSON_COLUMNS],
+    reason = (
+        "CASE WHEN v_ciudad IS NULL THEN 'ciudad_missing' "
+        "WHEN NOT coalesce(v_periodo RLIKE '^[0-9]{6}$', false) THEN 'periodo_invalid' "
+        "WHEN v_area IS NOT NULL AND NOT coalesce(v_area RLIKE '^[0-9]+$' "
+        "AND try_cast(v_area AS INT) BETWEEN 0 AND 255, false) THEN 'area_invalid' "
+        f"WHEN {_flag_any(ints)} THEN 'integer_overflow' "
+        f"WHEN {_flag_any(list(S.PERSON_IDS))} THEN 'id_overflow' END"
+    )
+    return staged.selectExpr(
+        *map(_q, names[:3]), f"{reason} AS {REJECT_REASON}", *map(_q, names[3:]),
+        *[f"CAST({_q('v_' + c)} AS {S.PERSON_SCHEMA[c].dataType.simpleString()}) AS {_q(c)}"
+          for c in S.PERSON_COLUMNS],
     )
 
 
@@ -266,12 +278,18 @@ def dwelling_reject_reason() -> Column:
 
 def coerce_dwelling_lines(lines: DataFrame) -> DataFrame:
     """Line keys, the reject reason and all 105 typed dwelling columns."""
-    staged = _staged_coercion(lines, DWELLING_KINDS, list(LINE_KEYS), list(LINE_KEYS))
+    names = list(LINE_KEYS)
+    staged = _staged_coercion(lines, DWELLING_KINDS, [_q(n) for n in names], names)
     ints = [c for c in S.DWELLING_COLUMNS if DWELLING_KINDS[c] in ("int", "bigint")]
-    reason = _dwelling_reason(F.col("v_periodo"), _flag_any(ints), _flag_any(list(S.DWELLING_IDS)))
-    return staged.select(
-        *LINE_KEYS, reason.alias(REJECT_REASON),
-        *[F.col(f"v_{c}").cast(S.DWELLING_SCHEMA[c].dataType).alias(c) for c in S.DWELLING_COLUMNS],
+    reason = (
+        "CASE WHEN v_periodo IS NULL THEN 'periodo_missing' "
+        f"WHEN {_flag_any(ints)} THEN 'integer_overflow' "
+        f"WHEN {_flag_any(list(S.DWELLING_IDS))} THEN 'id_overflow' END"
+    )
+    return staged.selectExpr(
+        *map(_q, names), f"{reason} AS {REJECT_REASON}",
+        *[f"CAST({_q('v_' + c)} AS {S.DWELLING_SCHEMA[c].dataType.simpleString()}) AS {_q(c)}"
+          for c in S.DWELLING_COLUMNS],
     )
 
 
