@@ -156,7 +156,7 @@ def stage_survey_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def offline_indicator_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch indicators for every staged person file; national and city report CSVs are written."""
     staged = st.stage_candidates(src.landed_files(spark, data_dir), None, with_content=True)
-    inputs = rp.staged_report_inputs(staged)
+    inputs = sinks.cut_lineage(rp.staged_report_inputs(staged))
     rp.warn_unusable(inputs)
     national = rp.national_report(inputs)
     out = _out(spark, out_dir, "reports")

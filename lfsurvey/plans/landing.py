@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lfsurvey import sinks
 from lfsurvey.operators import ledger as lg
 from lfsurvey.operators import reports as rp
 from lfsurvey.operators import staging as st
@@ -88,7 +89,7 @@ def missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = st.stage_candidates(src.landed_files(spark, data_dir), None, with_content=True)
-    return rp.staged_report_inputs(staged)
+    return sinks.cut_lineage(rp.staged_report_inputs(staged))
 
 
 def offline_indicator_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/lfsurvey/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` saved to the session's checkpoint folder and read back (a reliable checkpoint).
+
+    Used where one small intermediate result feeds several outputs, so the
+    work behind it (archive expansion, layout resolution) runs once and a
+    lost executor re-reads the saved copy instead of recomputing it.
+    """
+    work_dir(df.sparkSession, "ensure-checkpoint-dir")
+    return df.checkpoint(eager=True)
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
