@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from lfsurvey.functions import text as tx
 from lfsurvey.operators import loading as ld
+from lfsurvey.operators.deliveries import dedupe_lines
 
 DAY_SECONDS = 86400
 
@@ -69,7 +70,7 @@ def _versions(rows: DataFrame, dataset: str, cells: list[str]) -> DataFrame:
     summary = deliveries.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("deliveries"), F.min("file_modified").alias("first_landed"),
         F.max("file_modified").alias("latest_landed"))
-    lines = rows.dropDuplicates(["source_file", "file_modified", "line_no"])
+    lines = dedupe_lines(rows)
     latest = lines.join(ranked.filter("_rank = 1").drop("_rank"), ["source_file", "file_modified"], "left_semi")
     prev = lines.join(ranked.filter("_rank = 2").drop("_rank"), ["source_file", "file_modified"], "left_semi")
     prev = prev.select("source_file", "line_no", F.lit(True).alias("_seen"),

@@ -173,13 +173,14 @@ def _person_reason(ciudad, periodo, area, area_ok, overflow, long_id) -> Column:
     )
 
 
-def coerce_person_lines(lines: DataFrame, keep_raw: tuple[str, ...] = ()) -> DataFrame:
+def coerce_person_lines(lines: DataFrame, keep_raw: tuple[str, ...] = (), carry: tuple[str, ...] = ()) -> DataFrame:
     """Line keys, the reject reason and all 84 typed person columns.
 
-    ``keep_raw`` names raw cells to carry along as ``raw_<name>``.
+    ``keep_raw`` names raw cells to carry along as ``raw_<name>``; ``carry``
+    names other columns of ``lines`` passed through unchanged.
     """
-    names = [*LINE_KEYS, *[f"raw_{c}" for c in keep_raw]]
-    keep = [*map(_q, LINE_KEYS), *[f"{_q(c)} AS {_q('raw_' + c)}" for c in keep_raw]]
+    names = [*LINE_KEYS, *[f"raw_{c}" for c in keep_raw], *carry]
+    keep = [*map(_q, LINE_KEYS), *[f"{_q(c)} AS {_q('raw_' + c)}" for c in keep_raw], *map(_q, carry)]
     staged = _staged_coercion(lines, PERSON_KINDS, keep, names)
     ints = [c for c in S.PERSON_COLUMNS if PERSON_KINDS[c] in ("int", "bigint")]
     reason = (

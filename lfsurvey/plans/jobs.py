@@ -38,14 +38,14 @@ class StrictLoadError(RuntimeError):
 
 def person_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rejected person lines with reasons, also written as one ';' CSV per source file."""
-    rejects = ld.person_rejects(src.person_rows(spark, data_dir))
+    rejects = sinks.cut_lineage(ld.person_rejects(src.person_rows(spark, data_dir)))
     sinks.write_rejects(rejects, _out(spark, out_dir, "person-rejects"))
     return rejects
 
 
 def dwelling_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rejected dwelling lines with reasons, also written as one ';' CSV per source file."""
-    rejects = ld.dwelling_rejects(src.dwelling_rows(spark, data_dir))
+    rejects = sinks.cut_lineage(ld.dwelling_rejects(src.dwelling_rows(spark, data_dir)))
     sinks.write_rejects(rejects, _out(spark, out_dir, "dwelling-rejects"))
     return rejects
 
@@ -95,7 +95,7 @@ def load_geo_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def indicators_by_area(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dashboard indicators by area; also stored as the by-area table with 4-byte float measures."""
-    df = pp.indicators_by_area(spark, data_dir)
+    df = sinks.cut_lineage(pp.indicators_by_area(spark, data_dir))
     sinks.store_indicators(df, os.path.join(_out(spark, out_dir, "by-area"), sinks.BY_AREA_TABLE),
                            S.INDICATOR_NAMES, ["anio", "periodo_num", "area"])
     return df
@@ -167,7 +167,7 @@ def offline_indicator_report(spark: SparkSession, data_dir: str, out_dir: str |
 
 def export_indicator_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch city indicators of the loaded person files, written as the labelled report CSVs."""
-    city = pp.indicators_by_city(spark, data_dir)
+    city = sinks.cut_lineage(pp.indicators_by_city(spark, data_dir))
     out = _out(spark, out_dir, "exports")
     rp.write_report_csv(city, os.path.join(out, "indicadores_ciudad"), city=True)
     rp.write_report_csv(pp.indicators_national(spark, data_dir), os.path.join(out, "indicadores_nac"), city=False)

@@ -48,9 +48,10 @@ def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_persons(spark: SparkSession, data_dir: str, columns=ind.VIEW_INPUTS) -> DataFrame:
-    p = persons_by_period(spark, data_dir)
-    return geo.geo_enrich(p, dictionary(spark, data_dir),
-                          keep=("source_file", "line_no", *PERIOD_KEYS, "area", *columns))
+    """Loaded persons with period keys, parish code and names; the join runs on raw lines."""
+    lines = geo.enrich_lines(latest_lines(src.person_rows(spark, data_dir)), dictionary(spark, data_dir))
+    typed = ld.loadable(ld.coerce_person_lines(lines, carry=geo.GEO_COLUMNS))
+    return typed.select("source_file", "line_no", *period_columns(), "ciudad", *columns, *geo.GEO_COLUMNS)
 
 
 # ---------------------------------------------------------------- dashboard profile
@@ -127,15 +128,13 @@ def weighted_mean_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded person with its six-digit parish code and the parish's names."""
-    p = persons(spark, data_dir)
-    return geo.geo_enrich(p, dictionary(spark, data_dir), keep=("source_file", "line_no")).select(
+    return enriched_persons(spark, data_dir, columns=()).select(
         "source_file", "line_no", "geo_code", *geo.NAME_COLUMNS)
 
 
 def unmatched_geo_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parish codes of loaded persons missing from the dictionary, with persons and weight."""
-    p = persons(spark, data_dir)
-    return geo.unmatched_geo_codes(geo.geo_enrich(p, dictionary(spark, data_dir), keep=("fexp",)))
+    return geo.unmatched_geo_codes(enriched_persons(spark, data_dir, columns=("fexp",)))
 
 
 def load_geo_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,14 +66,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """``df`` saved to the session's checkpoint folder and read back (a reliable checkpoint).
+    """``df`` written as Parquet under the session's checkpoint folder and read back.
 
-    Used where one small intermediate result feeds several outputs, so the
-    work behind it (archive expansion, layout resolution) runs once and a
-    lost executor re-reads the saved copy instead of recomputing it.
+    Used where one intermediate result feeds several outputs, so the work
+    behind it (archive expansion, layout resolution, typed coercion) runs
+    once and a lost executor re-reads the saved copy instead of recomputing
+    it.  A plain write keeps the optimizer from deriving constraints over
+    the wide coercion plan, which a Dataset checkpoint would do.
     """
-    work_dir(df.sparkSession, "ensure-checkpoint-dir")
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "saved")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _ddl(schema: T.StructType) -> str:
