@@ -17,6 +17,7 @@ from lfsurvey import schemas as S
 from lfsurvey import sinks
 from lfsurvey.operators import geography as geo
 from lfsurvey.operators import loading as ld
+from lfsurvey.operators.deliveries import latest_deliveries
 from lfsurvey.operators import reports as rp
 from lfsurvey.operators import staging as st
 from lfsurvey.plans import persons as pp
@@ -64,7 +65,7 @@ def strict_load(spark: SparkSession, data_dir: str, store: str, raise_on_failure
     ok = validation.filter(F.col("status") == "ok").select("source_file")
     typed = ld.load_person_table(raw.join(ok, "source_file", "left_semi"))
     sinks.write_fact_table(typed, os.path.join(store, sinks.PERSON_TABLE))
-    latest = ld.person_load(raw).groupBy("source_file").agg(F.max("file_modified").alias("file_modified"))
+    latest = latest_deliveries(raw)
     ledger = validation.join(latest, "source_file").select(
         F.lit("persona").alias("dataset"), F.col("source_file").alias("source_id"), "file_modified",
         F.when(F.col("status") == "ok", "loaded").otherwise("failed").alias("status"),
