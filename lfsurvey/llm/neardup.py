@@ -32,6 +32,7 @@ from lfsurvey.sinks import cut_lineage
 SHINGLE_WORDS = 5
 FREQUENCY_BUCKETS = 1 << 18
 DRAWS = 1 << 14
+PAIRS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -138,7 +139,7 @@ def signatures(docs: DataFrame, weights: ShingleWeights, bands: int = 12, rows:
 
 def _similarities(weights: ShingleWeights):
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(at, PAIRS_AT_ONCE) for b in batches for at in range(0, b.num_rows, PAIRS_AT_ONCE)):
             n = batch.num_rows
             out = np.zeros(n)
             both = pa.RecordBatch.from_arrays(
