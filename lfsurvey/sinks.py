@@ -8,10 +8,13 @@ the others alone, which keeps every job safe to re-run after a failure.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 import pyarrow as pa
 import pyarrow.fs as pafs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,18 +56,30 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for intermediate output under the session's checkpoint folder.
 
     The checkpoint folder is the shared location a cluster names in
-    ``spark.checkpoint.dir``; a local temporary folder is set only when the
-    session has none (as in tests on one machine).
+    ``spark.checkpoint.dir``.  Without one, a session on a single machine gets a
+    temporary folder; on a cluster, whose machines don't share such folders, that is an error.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        import tempfile
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         base = tempfile.mkdtemp(prefix="lfsurvey-checkpoints-")
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir()
     return f"{base.rstrip('/')}/lfsurvey/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "parquet",
+                  options: dict | None = None) -> DataFrame:
+    """The table stored at ``path``, or no rows if nothing has been stored there; other errors are raised."""
+    try:
+        return spark.read.schema(schema).options(**(options or {})).format(fmt).load(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet under the session's checkpoint folder and read back.
 

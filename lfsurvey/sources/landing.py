@@ -153,7 +153,7 @@ def decode_latin1(content: Column) -> Column:
 
 def text_lines(text: Column) -> Column:
     """Non-empty lines of a text split at LF, a trailing CR removed from each."""
-    return F.filter(F.transform(F.split(text, "\n"), lambda s: F.regexp_replace(s, "\r$", "")),
+    return F.filter(F.transform(F.split(text, "\n"), lambda s: F.regexp_replace(s, r"\r\z", "")),
                     lambda s: s != "")
 
 
@@ -164,7 +164,7 @@ def first_lines(text: Column, n: int = 3, window: int = 1024) -> Column:
     are non-empty, in which case the whole text is split.
     """
     head = F.split(text, "\n", window + 1)
-    near = F.filter(F.transform(F.slice(head, 1, window), lambda s: F.regexp_replace(s, "\r$", "")),
+    near = F.filter(F.transform(F.slice(head, 1, window), lambda s: F.regexp_replace(s, r"\r\z", "")),
                     lambda s: s != "")
     return F.when((F.size(near) >= n) | (F.size(head) <= window), F.slice(near, 1, n))\
         .otherwise(F.slice(text_lines(text), 1, n))

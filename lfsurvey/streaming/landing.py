@@ -43,10 +43,7 @@ STAGED_SCHEMA = T.StructType([
 
 
 def _staged_so_far(spark: SparkSession, store: str) -> DataFrame:
-    try:
-        return spark.read.schema(STAGED_SCHEMA).parquet(os.path.join(store, STAGED))
-    except Exception:  # nothing staged yet
-        return spark.createDataFrame([], STAGED_SCHEMA)
+    return sinks.read_or_empty(spark, os.path.join(store, STAGED), STAGED_SCHEMA)
 
 
 class LandingStager:
@@ -72,7 +69,9 @@ class LandingStager:
             .select("source_id", F.col("w.path").alias("_wp"), F.col("w.member").alias("_wm"))
         won = cands.join(best, "source_id").filter(
             (F.col("path") == F.col("_wp")) & F.col("member").eqNullSafe(F.col("_wm")))
-        won = won.join(_staged_so_far(spark, self.store).select("source_id"), "source_id", "left_anti")
+        # what this batch staged before a failure is staged again, not taken for an earlier file
+        earlier = _staged_so_far(spark, self.store).filter(F.col("batch_id") != batch_id)
+        won = won.join(earlier.select("source_id"), "source_id", "left_anti")
         if self.ledger is not None:
             won = won.join(self.ledger.select("source_id").distinct(), "source_id", "left_anti")
         won = won.select(*st.STAGED_COLUMNS, "modification_time", "content").persist()
