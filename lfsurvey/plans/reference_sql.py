@@ -292,8 +292,8 @@ DICTIONARY_CTE = (
 LOAD_GEO_DICTIONARY_SQL = f"WITH {DICTIONARY_CTE} SELECT * FROM dict"
 GEO_DICTIONARY_CONFLICTS_SQL = f"WITH {DICTIONARY_CTE} SELECT * EXCLUDE (n_names) FROM d2 WHERE n_names > 1"
 _ENRICHED = (
-    "e AS (SELECT p.*, substring(p.ciudad, 1, 6) AS geo_code, coalesce(d.NombreProvincia, '') AS NombreProvincia, "
-    "coalesce(d.NombreCanton, '') AS NombreCanton, coalesce(d.NombreParroquia, '') AS NombreParroquia, "
+    "e AS (SELECT p.*, substring(p.ciudad, 1, 6) AS geo_code, CASE WHEN d.CodigoProvincia IS NULL THEN '' ELSE d.NombreProvincia END AS NombreProvincia, "
+    "CASE WHEN d.CodigoProvincia IS NULL THEN '' ELSE d.NombreCanton END AS NombreCanton, CASE WHEN d.CodigoProvincia IS NULL THEN '' ELSE d.NombreParroquia END AS NombreParroquia, "
     "d.CodigoProvincia IS NOT NULL AS matched FROM pp p LEFT JOIN dict d "
     "ON d.CodigoProvincia = substring(p.ciudad, 1, 2) AND d.CodigoCanton = substring(p.ciudad, 3, 2) "
     "AND d.CodigoParroquia = substring(p.ciudad, 5, 2))"
