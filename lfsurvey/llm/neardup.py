@@ -10,10 +10,14 @@ candidates, and the similarity itself, computed from both texts, decides.
 Groups of copies of any size stay cheap and complete:
 
 * texts with the same shingles are one *representative* from the start;
-* in each band bucket every member is first compared with one member only;
-* the links found so far form classes, and only then are the members of a bucket
-  that still lie in different classes compared with each other, all of them.
-  Pairs inside one class can't change the result, so none that matters is lost.
+* in each band bucket every member is first compared with one member only, then
+  those left in other classes with the member that has most links;
+* the links found so far form classes; only texts that met another class in some
+  bucket go on, and those are joined on their rarest shingles.  Similar texts
+  share most of their weight, so the first shingle they have in common, in any
+  fixed order, comes early in both; a pair without such a shingle can't be
+  linked.  With rare shingles first, thousands of loosely related texts have
+  nothing early in common, and no link between different texts is lost.
 """
 
 from __future__ import annotations
@@ -61,6 +65,12 @@ def _frequencies(batches):
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "texts"])
 
 
+def _bucket_frequencies(docs: DataFrame) -> DataFrame:
+    """Number of texts per hash bucket of their shingles, at most ``FREQUENCY_BUCKETS`` rows."""
+    return docs.select("text").mapInArrow(_frequencies, "bucket long, texts long") \
+        .groupBy("bucket").agg(F.sum("texts").alias("texts"))
+
+
 def shingle_weights(docs: DataFrame, common_share: float = 0.01) -> ShingleWeights:
     """Weights from the document frequencies of all shingles of all texts.
 
@@ -70,8 +80,7 @@ def shingle_weights(docs: DataFrame, common_share: float = 0.01) -> ShingleWeigh
     shingles in a text divided by the share, whatever the corpus size.
     """
     n = max(docs.count(), 1)
-    common = docs.select("text").mapInArrow(_frequencies, "bucket long, texts long") \
-        .groupBy("bucket").agg(F.sum("texts").alias("texts")).where(F.col("texts") > common_share * n).collect()
+    common = _bucket_frequencies(docs).where(F.col("texts") > common_share * n).collect()
     idf = np.full(FREQUENCY_BUCKETS, 1 - np.log(common_share), np.float32)
     for bucket, texts in common:
         idf[bucket] = 1 + max(np.log(n / texts), 0)
@@ -170,6 +179,60 @@ def links(pairs: DataFrame, docs: DataFrame, weights: ShingleWeights, threshold:
         .where(F.col("similarity") >= threshold)
 
 
+def _first_shingles(weights: ShingleWeights, texts_with: np.ndarray, threshold: float):
+    def run(batches):
+        for batch in batches:
+            for first, data, offsets in textbytes.slices(batch):
+                n = len(offsets) - 1
+                row, shingle, count = _bags(data, offsets)
+                order = np.lexsort((shingle, texts_with[(shingle >> np.uint64(46)).astype(np.int64)], row))
+                row, shingle, weight = row[order], shingle[order], weights.of(shingle, count)[order]
+                total = np.bincount(row, weight, n)
+                before = np.cumsum(weight) - weight
+                left = total[row] - (before - before[np.searchsorted(row, row)])
+                early = np.flatnonzero(left >= threshold * total[row])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(row[early] + first)), batch.column("class").take(pa.array(row[early] + first)),
+                     pa.array(shingle[early].view(np.int64)), pa.array(left[early]), pa.array(total[row[early]])],
+                    ["id", "class", "shingle", "left", "total"])
+    return run
+
+
+def pairs_across(texts: DataFrame, weights: ShingleWeights, threshold: float) -> DataFrame:
+    """Pairs (``a`` < ``b``) of ``texts`` (``id``, ``class``, ``text``) of different classes that may be linked.
+
+    Every pair with a similarity of at least ``threshold`` is among them.  Such
+    texts share a weight of at least ``threshold / (1 + threshold)`` of both
+    totals, and all of it lies at or after the first shingle that they share.
+    """
+    texts_with = np.zeros(FREQUENCY_BUCKETS, np.int64)
+    for bucket, n in _bucket_frequencies(texts).collect():
+        texts_with[bucket] = n
+    threshold -= 1e-6  # sums of weights are rounded
+    share = threshold / (1 + threshold)
+    early = cut_lineage(texts.mapInArrow(_first_shingles(weights, texts_with, threshold),
+                                         "id long, class long, shingle long, left double, total double"))
+    light = early.where(F.col("left") >= 2 * share * F.col("total")).alias("x")
+    heavy = early.alias("y")
+    return light.join(heavy, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class"))
+                      & (F.struct("x.total", "x.id") < F.struct("y.total", "y.id"))
+                      & (F.least("x.left", "y.left") >= share * (F.col("x.total") + F.col("y.total")))) \
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """Distinct pairs (``a`` < ``b``) of each member's ``id`` and its ``hub``."""
+    return members.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+
+
+def _open_members(met: DataFrame, found: DataFrame) -> DataFrame:
+    """``bucket``, ``id`` and ``class`` of the members of buckets that hold more than one class."""
+    placed = cut_lineage(met.join(found.withColumnRenamed("node", "id"), "id", "left")
+                         .select("bucket", "id", F.coalesce("class", "id").alias("class")))
+    mixed = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    return placed.join(mixed, "bucket", "left_semi")
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int = 12, rows: int = 4) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among the near-duplicates linked to the document.
 
@@ -191,22 +254,23 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
     # another hub in each bucket, so that a text unlike one hub still meets others
     order = F.struct(F.xxhash64("id", "bucket").alias("order"), "id")
     shared = member.groupBy("bucket").agg(F.min(order).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    stars = member.join(shared, "bucket").where("id != hub.id") \
-        .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-    near = cut_lineage(links(stars, docs, weights, threshold))
-    found = classes(near.select("a", "b"))
-
-    placed = cut_lineage(member.join(shared.select("bucket"), "bucket")
-                         .join(found.withColumnRenamed("node", "id"), "id", "left")
-                         .select("bucket", "id", F.coalesce("class", "id").alias("class")))
-    open_buckets = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")) \
-        .where("low != high").select("bucket")
-    rest = placed.join(open_buckets, "bucket")
-    across = rest.toDF("bucket", "a", "class_a").join(rest.toDF("bucket", "b", "class_b"), "bucket") \
-        .where("a < b and class_a != class_b").select("a", "b").distinct() \
-        .join(stars, ["a", "b"], "left_anti")
-    more = cut_lineage(links(across, docs, weights, threshold))
-    found = classes(near.select("a", "b").union(more.select("a", "b")))
+    met = cut_lineage(member.join(shared, "bucket").select("bucket", "id", F.col("hub.id").alias("hub")))
+    texts = cut_lineage(docs.join(met.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
+    near = cut_lineage(links(_stars(met.where("id != hub")), texts, weights, threshold))
+    found = classes(near)
+
+    # the best linked text of a bucket is close to more of the others than a random one
+    linked = near.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
+    open_met = _open_members(met, found)
+    best = open_met.join(linked, "id").groupBy("bucket").agg(F.max(F.struct("links", "id", "class")).alias("hub"))
+    again = open_met.join(best, "bucket").where("class != hub.class").select("id", F.col("hub.id").alias("hub"))
+    near = cut_lineage(near.union(links(_stars(again), texts, weights, threshold)))
+    found = classes(near)
+
+    rest = _open_members(met, found).select("id", "class").distinct() \
+        .join(texts.select(F.col("doc_id").alias("id"), "text"), "id")
+    more = links(pairs_across(rest, weights, threshold), texts, weights, threshold)
+    found = classes(near.union(more))
 
     of_bag = representatives.join(found, F.col("doc_id") == F.col("node"), "left") \
         .select("bag", F.coalesce("class", "doc_id").alias("class_id"))
