@@ -103,16 +103,16 @@ def _sample(row, shingle, weight, n_rows, functions, tables):
     first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
     sizes = np.diff(np.concatenate([first, [len(row)]]))
     log_weight = np.log(weight).astype(np.float32)
+    factors = textbytes.mix(np.arange(1, functions + 1, dtype=np.uint64)) | np.uint64(1)
     for k in range(functions):
-        key = textbytes.mix(shingle + np.uint64(k * 0x9E3779B97F4A7C15 % (1 << 64)))
+        key = shingle * factors[k]
         r, inverse, log_c, beta = tables[k][(key >> np.uint64(50)).astype(np.int64)].T
         level = np.floor(log_weight * inverse + beta)
         rank = log_c - r * (level - beta + 1)
+        lowest = np.flatnonzero(rank == np.repeat(np.minimum.reduceat(rank, first), sizes))
         # texts with equal ranks must choose alike: the key breaks ties
-        lowest = np.repeat(np.minimum.reduceat(rank, first), sizes)
-        tied = np.where(rank == lowest, key, np.uint64(2 ** 64 - 1))
-        chosen = np.minimum.reduceat(tied, first)
-        at = np.flatnonzero(tied == np.repeat(chosen, sizes))
+        lowest = lowest[np.lexsort((key[lowest], row[lowest]))]
+        at = lowest[np.concatenate([[True], row[lowest][1:] != row[lowest][:-1]])]
         out[row[at], k] = textbytes.mix(key[at] + level[at].astype(np.int64).astype(np.uint64))
     return out
 
