@@ -229,7 +229,9 @@ def union_by_name(files: DataFrame) -> DataFrame:
 
     Each file's delimiter and header come from its first lines; names are
     trimmed and lower-cased, and a column absent from a file is NULL for its
-    rows.  Repeated rows are kept.  Only the distinct column names (schema
+    rows.  A name that a header repeats gets its count appended (``name#2``), an
+    unnamed column its position (``#3``), and cells beyond the header are kept in
+    ``extra_cells``.  Repeated rows are kept.  Only the distinct column names (schema
     metadata) reach the driver, to declare the output columns.
     """
     text = decode_latin1(F.col("content"))
@@ -237,15 +239,23 @@ def union_by_name(files: DataFrame) -> DataFrame:
     prof = files.select("path", text.alias("_text"), head.alias("_head"))
     prof = prof.select("path", "_text", detect_separator(F.col("_head")).alias("sep"), "_head")
     prof = prof.select("path", "_text", "sep", F.transform(
-        F.split(F.element_at("_head", 1), F.col("sep"), -1), lambda h: F.lower(tx.strip(h))).alias("_cols"))
+        F.split(F.element_at("_head", 1), F.col("sep"), -1), lambda h: F.lower(tx.strip(h))).alias("_named"))
+
+    def distinct_name(name, i):
+        earlier = F.size(F.filter(F.slice("_named", 1, i), lambda other: other == name))
+        return F.when(name == "", F.concat(F.lit("#"), i + 1)) \
+            .when(earlier > 0, F.concat(name, F.lit("#"), earlier + 1)).otherwise(name)
+    prof = prof.select("path", "_text", "sep", F.transform("_named", distinct_name).alias("_cols"))
     names = [r[0] for r in prof.select(F.explode("_cols")).distinct().orderBy(F.col("col")).collect()]
-    rows = prof.select("path", "sep", "_cols",
+    positions = F.array(*[F.array_position("_cols", n).cast("int") for n in names])
+    rows = prof.select("path", "sep", F.size("_cols").alias("_width"), positions.alias("_at"),
                        F.posexplode(F.when(F.col("sep").isNotNull(),
                                            F.slice(text_lines(F.col("_text")), 2, 2147483646))).alias("_i", "_line"))
-    rows = rows.select("path", (F.col("_i") + 1).alias("row_no"), "_cols",
-                       F.split("_line", F.col("sep"), -1).alias("_f")).filter(F.size("_f") <= F.size("_cols"))
+    rows = rows.select("path", (F.col("_i") + 1).alias("row_no"), "_width", "_at",
+                       F.split("_line", F.col("sep"), -1).alias("_f"))
 
-    def cell(name):
-        p = F.array_position("_cols", name).cast("int")
+    def cell(i, name):
+        p = F.col("_at")[i]
         return F.when((p > 0) & (p <= F.size("_f")), F.nullif(F.element_at("_f", p), F.lit(""))).alias(name)
-    return rows.select("path", "row_no", *[cell(n) for n in names if n])
+    extra = F.when(F.size("_f") > F.col("_width"), F.slice("_f", F.col("_width") + 1, F.size("_f")))
+    return rows.select("path", "row_no", *[cell(i, n) for i, n in enumerate(names)], extra.alias("extra_cells"))

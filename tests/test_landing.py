@@ -142,3 +142,27 @@ def test_offline_report_reads_both_layouts(landed):
     # one working-age person, active and employed in an adequate, formal job
     assert (row["anio"], row["periodo"], row["mes"]) == (2024, 3, "Marzo")
     assert row["tpg"] == 100.0 and row["formal"] == 100.0 and row["adecuado"] == 100.0
+
+
+def test_union_keeps_repeated_unnamed_and_extra_cells(spark):
+    # made-up files whose headers repeat a name and leave some empty; late lines are longer and shorter than the header
+    files = spark.createDataFrame([("a.csv", bytearray(b"Edad;sexo;EDAD;;\n" + b"0;0;0;0;0\n" * 12 + b"1;2;3;4;5;6\n7;8\n")),
+                                   ("b.csv", bytearray(b"sexo,edad,area\n9,10,\n"))], "path string, content binary")
+    rows = {(r.path, r.row_no): r.asDict() for r in ls.union_by_name(files).collect()}
+    assert len(rows) == 15
+    long = rows["a.csv", 13]
+    assert [long[c] for c in ("edad", "sexo", "edad#2", "#4", "#5", "extra_cells")] == ["1", "2", "3", "4", "5", ["6"]]
+    short = rows["a.csv", 14]
+    assert (short["edad"], short["sexo"], short["edad#2"], short["extra_cells"]) == ("7", "8", None, None)
+    assert (rows["b.csv", 1]["edad"], rows["b.csv", 1]["sexo"], rows["b.csv", 1]["area"]) == ("10", "9", None)
+
+
+def test_offline_report_has_a_row_for_a_file_with_a_header_only(spark):
+    header = PERSON_SEMI.split(b"\r\n")[0] + b"\r\n"
+    staged = spark.createDataFrame([("persona_2024_03.csv", "persona", bytearray(PERSON_SEMI)),
+                                    ("persona_2024_06.csv", "persona", bytearray(header))],
+                                   "source_id string, dataset string, content binary")
+    rows = {r.source_id: r for r in rp.national_report(rp.staged_report_inputs(staged)).collect()}
+    assert len(rows) == 2
+    empty = rows["persona_2024_06.csv"]
+    assert empty.anio == 2024 and all(empty[c] is None for c in rp.INDICATOR_NAMES)
