@@ -2,6 +2,8 @@
 
 A text is a weighted set of its runs of five words; a shingle weighs its count
 times its inverse document frequency, so shared boilerplate counts little.
+Frequencies count each group of copies once, so a text doesn't lose weight by
+being copied often, and its edited copies stay as near to it as any others.
 Improved consistent weighted sampling draws, for each of ``bands * rows`` hash
 functions, one shingle such that two texts agree with a probability equal to
 their weighted Jaccard similarity.  Texts that agree on a whole band are
@@ -37,6 +39,7 @@ SHINGLE_WORDS = 5
 FREQUENCY_BUCKETS = 1 << 18
 DRAWS = 1 << 14
 PAIRS_AT_ONCE = 256
+COPY_BANDS, COPY_ROWS = 4, 3
 
 
 @dataclass(frozen=True)
@@ -71,17 +74,48 @@ def _bucket_frequencies(docs: DataFrame) -> DataFrame:
         .groupBy("bucket").agg(F.sum("texts").alias("texts"))
 
 
+def _copy_keys(batches):
+    """``COPY_BANDS`` hashes of each text with words, each of its least shingles in ``COPY_ROWS`` random orders."""
+    factors = textbytes.mix(np.arange(1, COPY_BANDS * COPY_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    for batch in batches:
+        for start, data, offsets in textbytes.slices(batch):
+            shingle, row = textbytes.shingles(*textbytes.words(data, offsets), SHINGLE_WORDS)
+            if not len(row):
+                continue
+            first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
+            least = np.stack([np.minimum.reduceat(shingle * f, first) for f in factors], 1)
+            powers = textbytes.powers(textbytes.BASE, COPY_ROWS + 1)[1:]
+            key = textbytes.mix((least.reshape(-1, COPY_BANDS, COPY_ROWS) * powers).sum(2, dtype=np.uint64)
+                                + np.arange(COPY_BANDS, dtype=np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(np.repeat(row[first] + start, COPY_BANDS))),
+                 pa.array(key.reshape(-1).view(np.int64))], ["doc_id", "key"])
+
+
+def _one_per_copy_group(docs: DataFrame) -> DataFrame:
+    """``doc_id`` of the texts that share no key with a text of a smaller id.
+
+    Near copies share most of their shingles and so at least one key almost
+    surely; texts with only some boilerplate in common rarely do.
+    """
+    return docs.select("doc_id", "text").mapInArrow(_copy_keys, "doc_id long, key long") \
+        .groupBy("key").agg(F.min("doc_id").alias("doc_id")) \
+        .groupBy("doc_id").agg(F.count("*").alias("keys")).where(F.col("keys") >= COPY_BANDS).select("doc_id")
+
+
 def shingle_weights(docs: DataFrame, common_share: float = 0.01) -> ShingleWeights:
-    """Weights from the document frequencies of all shingles of all texts.
+    """Weights from the document frequencies of the shingles, each group of copies counted as one text.
 
     Frequencies are counted by hash bucket.  A shingle in fewer than
-    ``common_share`` of the texts gets the full weight; only buckets above that
+    ``common_share`` of the groups gets the full weight; only buckets above that
     share come to the driver, and their number is bounded by the mean number of
     shingles in a text divided by the share, whatever the corpus size.
     """
-    n = max(docs.count(), 1)
-    common = _bucket_frequencies(docs).where(F.col("texts") > common_share * n).collect()
-    idf = np.full(FREQUENCY_BUCKETS, 1 - np.log(common_share), np.float32)
+    single = cut_lineage(_one_per_copy_group(docs))
+    n = max(single.count(), 1)
+    common = _bucket_frequencies(docs.join(single, "doc_id", "left_semi")) \
+        .where(F.col("texts") > common_share * n).collect()
+    idf = np.full(FREQUENCY_BUCKETS, 1 - np.log(max(common_share, 1 / n)), np.float32)
     for bucket, texts in common:
         idf[bucket] = 1 + max(np.log(n / texts), 0)
     return ShingleWeights(idf)

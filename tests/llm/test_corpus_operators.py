@@ -103,6 +103,28 @@ def test_near_duplicates_match_brute_force(spark):
         assert found[ids[4]] == ids[4]
 
 
+def test_near_copies_of_a_third_of_all_texts_match_brute_force(spark):
+    rng = random.Random(12)
+    words = sentence(rng, 100).split()
+    texts = [" ".join(words)]
+    for i in range(99):
+        copy = list(words)
+        for place in rng.sample(range(5, 95), 1 if i % 10 else 20):
+            copy[place] = f"edit{i}"
+        texts.append(" ".join(copy))
+    texts += [sentence(rng, 100) for _ in range(200)]
+    bags = [{tuple(t.split()[i:i + 5]) for i in range(96)} for t in texts]
+    expected = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if len(bags[a] & bags[b]) >= 0.8 * len(bags[a] | bags[b]) and expected[a] != expected[b]:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if c == high else c for c in expected]
+    found = {r.doc_id: r.class_id for r in neardup.near_duplicate_classes(docs_of(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == expected
+    assert expected.count(0) == 90
+
+
 # ---------------------------------------------------------------- repeated strings
 
 def test_repeats_match_brute_force(spark):
