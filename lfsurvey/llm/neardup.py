@@ -313,6 +313,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
 
 
 def keep_one_per_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` without the near-duplicates of a document with a smaller id; same columns."""
-    kept = near_duplicate_classes(docs, threshold).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """``docs`` without the near-duplicates of a document with a smaller id; same columns.
+
+    Documents without an id are not compared, and all of them stay.
+    """
+    copies = near_duplicate_classes(docs, threshold).where("doc_id != class_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)

@@ -125,6 +125,13 @@ def test_near_copies_of_a_third_of_all_texts_match_brute_force(spark):
     assert expected.count(0) == 90
 
 
+def test_documents_without_id_stay(spark):
+    rows = [(1, "one two three four five six"), (2, "one two three four five six"), (None, "a text of its own here"),
+            (None, None), (3, None)]
+    kept = neardup.keep_one_per_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter(rows[:1] + rows[2:])
+
+
 # ---------------------------------------------------------------- repeated strings
 
 def test_repeats_match_brute_force(spark):
