@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lfsurvey.sinks import cut_lineage
+
 HEAD = 16
 CHUNK = 2048
 
@@ -88,26 +90,8 @@ def _search(query_ids, queries, rotation, k):
     return run
 
 
-def top_inner_products(table: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
-                       block: int = 16_384) -> DataFrame:
-    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` best partners of each query.
-
-    ``table`` holds ``vec_id`` and ``embedding``; components count as
-    ``floor(scale * x)``, so scores are exact integers.  A row is no partner of
-    its own id.  Ties go to the smaller ``vec_id``.  Vectors that are null or
-    empty, hold a null or a number that isn't finite, or differ in length from
-    the longest vectors take no part, nor do rows without an id; of rows that
-    repeat an id and vector one counts.  Queries are taken in blocks
-    of ``block``, each of which passes over all rows once.
-    """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = table.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite) \
-        .select(F.col("vec_id").cast("long"), is_query.alias("is_query"),
-                F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("vector"))
-    dims = vectors.agg(F.max(F.size("vector"))).first()[0]
-    if not dims:
-        return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    vectors = vectors.where(F.size("vector") == dims)
+def _hits(vectors: DataFrame, dims: int, k: int, block: int) -> DataFrame:
+    """The best partners that each task finds for each query among ``vectors``, all of ``dims`` components."""
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     ordered = vectors.select("vec_id", "vector", square.alias("square")) \
         .sortWithinPartitions(F.desc("square")).select("vec_id", "vector")
@@ -124,8 +108,34 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 5, scale: in
         found, after = hits if found is None else found.union(hits), int(ids[-1])
         if part.num_rows < block:
             break
+    return found
+
+
+def top_inner_products(table: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
+                       block: int = 16_384) -> DataFrame:
+    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` best partners of each query.
+
+    ``table`` holds ``vec_id`` and ``embedding``; components count as
+    ``floor(scale * x)``, so scores are exact integers.  A row is no partner of
+    its own id.  Ties go to the smaller ``vec_id``.  Vectors that are null or
+    empty, hold a null or a number that isn't finite, or differ in length from
+    the longest vectors take no part, nor do rows without an id; of rows that
+    repeat an id and vector one counts.  Queries are taken in blocks
+    of ``block``, each of which passes over all rows once.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = table.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite) \
+        .select(F.col("vec_id").cast("long"), is_query.alias("is_query"),
+                F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("vector"))
+    vectors = cut_lineage(vectors.groupBy("vec_id", "vector").agg(F.max("is_query").alias("is_query")))
+    lengths = vectors.groupBy(F.size("vector").alias("dims")).agg(F.max("is_query").alias("asked")) \
+        .orderBy(F.desc("dims")).limit(1).collect()
+    found = None
+    for dims, _ in lengths:
+        hits = _hits(vectors.where(F.size("vector") == dims), dims, k, block)
+        found = hits if found is None else found.union(hits)
     if found is None:
         return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")

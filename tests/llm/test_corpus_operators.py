@@ -169,6 +169,13 @@ def test_nearest_vectors_match_brute_force(spark):
     assert found == expected
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 9)]
+    table = spark.createDataFrame(rows * 6, "vec_id long, embedding array<float>").coalesce(1)
+    found = topk.top_inner_products(table, F.col("vec_id") == 1).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in found] == [(1, 8), (2, 7), (3, 6), (4, 5), (5, 4)]
+
+
 # ---------------------------------------------------------------- personal data and secrets
 
 def test_personal_data_spans(spark):
