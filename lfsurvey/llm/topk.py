@@ -118,9 +118,9 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 5, scale: in
     ``table`` holds ``vec_id`` and ``embedding``; components count as
     ``floor(scale * x)``, so scores are exact integers.  A row is no partner of
     its own id.  Ties go to the smaller ``vec_id``.  Vectors that are null or
-    empty, hold a null or a number that isn't finite, or differ in length from
-    the longest vectors take no part, nor do rows without an id; of rows that
-    repeat an id and vector one counts.  Queries are taken in blocks
+    empty, or hold a null or a number that isn't finite take no part, nor do
+    rows without an id; of rows that repeat an id and vector one counts.
+    Partners have as many components as the query.  Queries are taken in blocks
     of ``block``, each of which passes over all rows once.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -128,8 +128,7 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 5, scale: in
         .select(F.col("vec_id").cast("long"), is_query.alias("is_query"),
                 F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("vector"))
     vectors = cut_lineage(vectors.groupBy("vec_id", "vector").agg(F.max("is_query").alias("is_query")))
-    lengths = vectors.groupBy(F.size("vector").alias("dims")).agg(F.max("is_query").alias("asked")) \
-        .orderBy(F.desc("dims")).limit(1).collect()
+    lengths = vectors.groupBy(F.size("vector").alias("dims")).agg(F.max("is_query").alias("asked")).where("asked").collect()
     found = None
     for dims, _ in lengths:
         hits = _hits(vectors.where(F.size("vector") == dims), dims, k, block)

@@ -176,6 +176,13 @@ def test_repeated_vectors_take_one_place(spark):
     assert [(r.rank, r.vec_id) for r in found] == [(1, 8), (2, 7), (3, 6), (4, 5), (5, 4)]
 
 
+def test_vectors_meet_those_of_their_length(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 5)] + [(i, [float(i), 1.0, 1.0]) for i in (5, 6)] + [(7, [1.0] * 4)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = topk.top_inner_products(table, F.col("vec_id").isin(1, 5, 7)).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(1, 4), (1, 3), (1, 2), (5, 6)]
+
+
 # ---------------------------------------------------------------- personal data and secrets
 
 def test_personal_data_spans(spark):
