@@ -211,6 +211,22 @@ def test_secrets_under_layers():
     assert secrets.find_secrets("token: secret: abcdefghijklmnop")[0] == []
 
 
+def test_secrets_partly_encoded_or_over_several_lines():
+    # all secrets here are made up
+    for text in (r'"pass\u0077ord": "abcdefghijklmnop"', "api%5Fkey = abcdefghijklmnop", r"t\u006fken%3A abcdefghijklmnop"):
+        openly, hidden = secrets.find_secrets(f"see {text}")
+        assert openly == [] and "assign" in [h[2] for h in hidden]
+        assert max(h[1] for h in hidden) == 4 + len(text.rstrip('"'))
+    rng = random.Random(6)
+    plain = sentence(rng, 7) + ' password = "abcdefghijklmnop" ' + sentence(rng, 40)
+    for data in (plain.encode(), gzip.compress(plain.encode())):
+        packed = base64.b64encode(data).decode()
+        for width in (64, 76):
+            lines = "\r\n".join(packed[i:i + width] for i in range(0, len(packed), width))
+            for text in (f"see\n{lines}\nthere", f"see: {lines} there"):
+                assert "assign" in [h[2] for h in secrets.find_secrets(text)[1]]
+
+
 # ---------------------------------------------------------------- benchmark leaks
 
 def test_leaks_with_edits_are_found(spark):
