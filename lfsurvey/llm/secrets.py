@@ -47,14 +47,6 @@ def scan(text: str) -> Iterator[tuple[int, int, str]]:
             yield m.start(), m.end(), kind
 
 
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\r\n\t" for c in text) else None
-
-
 def _inflated(data: bytes) -> bytes:
     """What the compressed streams at the start of ``data`` hold, as far as they are whole."""
     out = b""
@@ -155,9 +147,8 @@ def _base64_layers(text: str) -> Iterator[tuple[int, int, str]]:
                 data = base64.b64decode(body + "=" * (-len(body) % 4))
             except binascii.Error:
                 continue
-            plain = _readable(_inflated(data) or data)
-            if plain:
-                yield start, end, plain
+            # whatever isn't text stays in: secrets are ASCII and stand out from it
+            yield start, end, (_inflated(data) or data).decode(errors="replace")
 
 
 def layers(layer: Layer) -> Iterator[Layer]:

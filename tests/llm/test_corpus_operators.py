@@ -227,6 +227,14 @@ def test_secrets_partly_encoded_or_over_several_lines():
                 assert "assign" in [h[2] for h in secrets.find_secrets(text)[1]]
 
 
+def test_secrets_beside_unusual_characters():
+    secret = "password = abcdefghijklmnop"  # made up
+    for data in (f"\ufeff{secret}".encode(), f"mot\u00a0: {secret}".encode(), f"\f{secret}".encode(),
+                 f"d\u00e9j\u00e0 {secret}".encode("latin-1"), gzip.compress(f"\u200b{secret}".encode())):
+        openly, hidden = secrets.find_secrets(base64.b64encode(data).decode())
+        assert openly == [] and [h[2] for h in hidden] == ["assign"]
+
+
 # ---------------------------------------------------------------- benchmark leaks
 
 def test_leaks_with_edits_are_found(spark):
