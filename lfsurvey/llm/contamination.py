@@ -7,8 +7,9 @@ passage).  So each task looks up the q-grams of its texts in the benchmark, coun
 hits per passage in overlapping bands of diagonals, and aligns only where a band
 reaches that number.  The alignment fills only the band, for all candidates at once.
 
-Benchmark items are cut into overlapping passages of ``PASSAGE`` characters, so a text
-that holds part of an item is found too.
+Benchmark items are cut into overlapping passages of ``PASSAGE`` characters, one from every
+``STEP``-th character, so a text that holds any ``PASSAGE + STEP - 1`` characters of an item
+in a row is found too.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lfsurvey.llm import textbytes
 
-PASSAGE, STEP, SHORTEST = 100, 50, 40
+PASSAGE, STEP, SHORTEST = 100, 10, 40
 Q, EDIT_SHARE = 12, 0.05
 BAND = int(PASSAGE * EDIT_SHARE) + 1
 FILTER_BITS = 22
@@ -159,7 +160,7 @@ def _find(index: PassageIndex):
     return run
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, block: int = 10_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, block: int = 2_000) -> DataFrame:
     """``doc_id``, ``item_id``, ``passages``, ``edits`` and ``last_end`` of every benchmark item found in a text.
 
     A passage is found where the text differs from it by at most ``EDIT_SHARE`` of its

@@ -250,6 +250,14 @@ def test_leaks_with_edits_are_found(spark):
     assert found == {(0, 1), (1, 1), (6, 1)}
 
 
+def test_every_excerpt_of_109_characters_is_found(spark):
+    rng = random.Random(15)
+    item = letters(rng, 333, "abcdefghij ")
+    texts = [letters(rng, 80) + item[at:at + 109] + letters(rng, 80) for at in range(333 - 109 + 1)]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert contamination.find_leaks(docs_of(spark, texts), benchmark).count() == len(texts)
+
+
 # ---------------------------------------------------------------- shards
 
 def test_shards_are_even_and_gapless_with_a_hot_text(spark):
