@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lfsurvey.llm import chat, contamination, mixing, neardup, pii, repeats, secrets, sharding, topk, toxicity
+from lfsurvey.llm import chat, contamination, mixing, neardup, pii, repeats, runs, secrets, sharding, topk, toxicity, \
+    vectorlinks
 
 TOXIC_FROM = 0.3
 MOST_TRAINING_ROWS = 20_000
@@ -76,11 +77,27 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of words in each document, the longest of them, and digests of all runs and of the text without them."""
+    found = runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period)))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("r"), listed.alias("listed"), "collapsed") \
+        .select("doc_id", "n_runs", (-F.col("r.col2")).alias("start"), "r.length", (-F.col("r.col3")).alias("period"),
+                F.floor(1000 * F.col("r.length") / -F.col("r.col3")).alias("exponent_milli"),
+                F.sha2("listed", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product to every fiftieth vector."""
     return topk.top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vectors of its label each vector nearly equals, and the group that such links join."""
+    return vectorlinks.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail addresses, IP addresses, card and phone numbers in each document."""
     spans = pii.find_personal_data(_table(spark, folder, "documents"))
