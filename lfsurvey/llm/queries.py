@@ -34,10 +34,10 @@ def _of_kind(spans: str, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with a toxicity ``score``, learned from the labels that aren't held out."""
+def score_documents(docs: DataFrame, labels: DataFrame, into: str = "score") -> DataFrame:
+    """``docs`` with a toxicity score as column ``into``, learned from the labels that aren't held out."""
     sample = toxicity.labelled_sample(docs, labels.where(~held_out()), MOST_TRAINING_ROWS)
-    return toxicity.score_texts(docs, toxicity.train(sample, MOST_TRAINING_ROWS))
+    return toxicity.score_texts(docs, toxicity.train(sample, MOST_TRAINING_ROWS), into)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

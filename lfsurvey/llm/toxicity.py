@@ -8,8 +8,9 @@ worse than either alone, which a linear model can't express.  The pair sum costs
 one pass over the terms: ``0.5 * sum_f((sum_i v_if)**2 - sum_i v_if**2)``.
 
 Training uses at most ``max_rows`` labelled texts, chosen by a hash of their id,
-so the fit has one size whatever the corpus; scoring runs in the tasks that read
-the texts and moves no row.
+so the fit has one size whatever the corpus; Spark counts and chooses the terms, and the
+driver sees only those.  Scoring runs in the tasks that read the texts and moves
+no row.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lfsurvey.llm import textbytes
+from lfsurvey.sinks import cut_lineage
 
 BUCKETS = 1 << 18
 STEM_BYTES = 5
@@ -76,31 +78,61 @@ def _term_lists(batches):
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.concat_arrays(out)], ["label", "terms"])
 
 
+def _telling_terms(texts: DataFrame, min_texts: int, min_deviation: float) -> dict[int, bool]:
+    """Terms whose number of toxic texts can't be chance, and whether they have more of them than expected."""
+    n, toxic = texts.agg(F.count("*"), F.sum("label")).first()
+    share = (toxic or 0) / n if n else 0
+    if not 0 < share < 1:
+        return {}
+    spread = F.sqrt(F.col("texts") * (share * (1 - share)) * (1 - F.col("texts") / n))
+    more = F.col("toxic") - F.col("texts") * share
+    told = texts.select("label", F.explode("terms").alias("term")).groupBy("term") \
+        .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic")) \
+        .where((F.col("texts") >= min_texts) & (F.col("texts") < n) & (F.abs(more) >= min_deviation * spread))
+    return {term: leaning for term, leaning in told.select("term", more > 0).collect()}
+
+
+def _known(slot: np.ndarray):
+    """Slots of the terms of each text that have one."""
+    def run(batches):
+        for batch in batches:
+            lists = batch.column("terms")
+            found = slot[lists.flatten().to_numpy()]
+            at = np.concatenate([[0], np.cumsum(found > 0)])[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("label"), batch.column("terms"), pa.ListArray.from_arrays(at.astype(np.int32), pa.array(found[found > 0]))],
+                ["label", "terms", "known"])
+    return run
+
+
+def _with_known(texts: DataFrame, terms: list[int]) -> tuple[np.ndarray, DataFrame]:
+    slot = np.zeros(BUCKETS, np.int32)
+    slot[terms] = np.arange(1, len(terms) + 1)
+    return slot, texts.mapInArrow(_known(slot), "label int, terms array<int>, known array<int>")
+
+
 def train(labelled: DataFrame, max_rows: int = 20_000, factors: int = 8, min_texts: int = 3,
           min_deviation: float = 3.0, epochs: int = 10, seed: int = 1) -> FactorizationMachine:
     """Fit the model to ``labelled`` (``text``, ``label`` 0 or 1), at most ``max_rows`` rows.
 
     Terms in fewer than ``min_texts`` texts are not learned, nor those whose number of toxic texts lies
     within ``min_deviation`` standard deviations of what chance gives: a long text has hundreds of
-    plain words, whose noise would outweigh the few that matter.  Rows with a null
+    plain words, whose noise would outweigh the few that matter.  A term that says nothing alone, but does
+    among texts with a term that leans towards toxicity, is learned too.  Rows with a null
     label are ignored; without any row every score is 0.
     """
-    rows = labelled.where("label is not null").select("text", F.col("label").cast("int").alias("label")) \
-        .limit(max_rows).mapInArrow(_term_lists, "label int, terms array<int>").toArrow().combine_chunks()
+    texts = cut_lineage(labelled.where("label is not null").select("text", F.col("label").cast("int").alias("label"))
+                        .limit(max_rows).mapInArrow(_term_lists, "label int, terms array<int>"))
+    told = _telling_terms(texts, min_texts, min_deviation)
+    beside = _with_known(texts, sorted(t for t, toxic in told.items() if toxic))[1].where(F.size("known") > 0)
+    slot, known = _with_known(texts, sorted({*told, *_telling_terms(beside, min_texts, min_deviation)}))
+    rows = known.select("label", "known").toArrow().combine_chunks()
     label = rows.column("label").to_numpy().astype(float)
-    slot = np.zeros(BUCKETS, np.int32)
     if not len(label):
         return FactorizationMachine(-30.0, slot, np.zeros(1), np.zeros((1, factors)))
-    lists = pa.concat_arrays(rows.column("terms").chunks)
-    bucket = lists.flatten().to_numpy()
+    lists = pa.concat_arrays(rows.column("known").chunks)
     row = np.repeat(np.arange(len(label)), lists.value_lengths().to_numpy())
-    texts, share = np.bincount(bucket, minlength=BUCKETS), label.mean()
-    spread = np.sqrt(texts * share * (1 - share) * (1 - texts / len(label)))
-    deviation = np.abs(np.bincount(bucket, label[row], BUCKETS) - texts * share)
-    known = np.flatnonzero((texts >= min_texts) & (spread > 0) & (deviation >= min_deviation * spread))
-    slot[known] = np.arange(1, len(known) + 1)
-    row, term = row[slot[bucket] > 0], slot[bucket][slot[bucket] > 0]
-    return FactorizationMachine(slot=slot, **_fit(row, term, label, len(known) + 1, factors, epochs, seed))
+    return FactorizationMachine(slot=slot, **_fit(row, lists.flatten().to_numpy(), label, slot.max() + 1, factors, epochs, seed))
 
 
 def _fit(row, term, label, n_terms, n_factors, epochs, seed, batch_rows=256, step=0.1, sparsity=1e-4) -> dict:
@@ -139,22 +171,22 @@ def _fit(row, term, label, n_terms, n_factors, epochs, seed, batch_rows=256, ste
     return {"bias": bias, "linear": linear, "factors": factors}
 
 
-def score_texts(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """``docs`` (any columns, ``text`` among them) with ``score`` from 0 to 1 added.
+def score_texts(docs: DataFrame, model: FactorizationMachine, into: str = "score") -> DataFrame:
+    """``docs`` (any columns, ``text`` among them) with a score from 0 to 1 added as column ``into``.
 
     A null or empty text has no terms and gets the score of the bias alone.
-    An existing column named ``score`` is replaced.
+    An existing column of that name is replaced.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(into)
 
     def run(batches):
         for batch in batches:
             scores = [model.score(row, bucket, n) for _, n, row, bucket in terms(batch)]
             if scores:
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores))],
-                                                 [*batch.schema.names, "score"])
+                                                 [*batch.schema.names, into])
 
-    return docs.mapInArrow(run, docs.withColumn("score", F.lit(0.0)).schema)
+    return docs.mapInArrow(run, docs.withColumn(into, F.lit(0.0)).schema)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
