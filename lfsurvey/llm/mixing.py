@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lfsurvey.sinks import cut_lineage
 
-ORDER_BITS = 12
+ROWS_PER_PART = 4096
 
 
 def token_count(text: str = "text") -> Column:
@@ -39,12 +39,13 @@ def _hand_down(nodes: DataFrame, parents: Sequence[str], level: str, weight: Col
 
     Children are taken in order of capacity per weight: those that the common
     rate would overfill get their capacity, and the rest share what remains.
+    Children without a positive weight are left out.
     """
     of_parent = Window.partitionBy(*parents) if parents else Window.partitionBy(F.lit(0))
     before = of_parent.orderBy("fill", level).rowsBetween(Window.unboundedPreceding, -1)
-    rated = nodes.withColumn("weight", weight).withColumn("fill", F.col("capacity") / F.col("weight")) \
-        .withColumn("rate", (F.col("budget") - F.coalesce(F.sum("capacity").over(before), F.lit(0.0)))
-                    / (F.sum("weight").over(of_parent) - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))) \
+    rated = nodes.withColumn("weight", weight).where("weight > 0").withColumn("fill", F.col("capacity") / F.col("weight")) \
+        .withColumn("rate", F.try_divide(F.col("budget") - F.coalesce(F.sum("capacity").over(before), F.lit(0.0)),
+                                         F.sum("weight").over(of_parent) - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))) \
         .withColumn("open", F.col("fill") > F.col("rate"))
     rate = F.min(F.when(F.col("open"), F.struct("fill", level, "rate"))).over(of_parent)["rate"]
     share = F.when(rate.isNull() | (F.col("fill") <= rate), F.col("capacity")).otherwise(F.col("weight") * rate)
@@ -72,28 +73,31 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Map
     """Copies of ``docs`` rows that fill the token budget, with ``tokens`` and ``epoch`` (from 0) added.
 
     ``levels`` names the tree's columns from the top and how to compute them; a
-    null is the value "unknown".  A value without a weight has weight 1.  The
-    budget defaults to the tokens there are.  Documents without tokens are kept
-    once if their source gives a first pass in full.  The texts are read twice
-    and never moved.
+    null is the value "unknown".  A value without a weight has weight 1, and one of
+    weight 0 is left out.  The budget defaults to the tokens there are.  Documents
+    without tokens cost nothing and come once.  Columns of ``docs`` named ``tokens``
+    or ``epoch`` are replaced.  The texts are read twice and never moved.
     """
     names = [f"_{n}" for n in levels]
-    docs = docs.drop("tokens", "epoch")
-    placed = docs.withColumns({f"_{n}": F.coalesce(c.cast("string"), F.lit("unknown")) for n, c in levels.items()}
-                              | {"tokens": token_count()})
-    rows = cut_lineage(placed.select(*names, "doc_id", "tokens"))
-    leaves = cut_lineage(rows.groupBy(*names).agg(F.sum("tokens").alias("tokens")))
-    if budget is None:
-        budget = leaves.agg(F.sum("tokens")).first()[0] or 0
+    kept = [c for c in docs.columns if c not in ("tokens", "epoch")]
+    placed = docs.select(F.struct(*[docs[c] for c in kept]).alias("row"), F.col("doc_id").alias("id"), token_count().alias("tokens"),
+                         *[F.coalesce(c.cast("string"), F.lit("unknown")).alias(f"_{n}") for n, c in levels.items()])
+    rows = cut_lineage(placed.select(*names, "id", "tokens"))
+    leaves = cut_lineage(rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n")))
+    everything, n = leaves.agg(F.sum("tokens"), F.sum("n")).first()
+    leaves = leaves.drop("n")
+    budget = (everything or 0) if budget is None else budget
     shares = leaf_budgets(leaves, names, budget, {f"_{n}": w for n, w in weights.items()}, max_epochs)
-    shares = cut_lineage(shares.withColumn("passes", F.coalesce(F.floor(F.col("budget") / F.col("tokens") + 1e-9), F.lit(0)))
+    passes = F.coalesce(F.floor(F.try_divide("budget", "tokens") + 1e-9), F.lit(0))
+    shares = cut_lineage(shares.withColumn("passes", passes)
                          .withColumn("left", F.greatest(F.col("budget") - F.col("passes") * F.col("tokens"), F.lit(0.0)))
                          .drop("tokens", "budget"))
 
-    # the last pass's prefix: sum tokens by the first bits of the order, then look into one bucket per leaf
-    order = F.xxhash64("doc_id", F.lit(seed), "passes")
+    # the last pass's prefix: sum tokens by the first bits of the order, then look into one part per leaf
+    order = F.xxhash64("id", F.lit(seed), "passes")
+    bits = ((n or 0) // ROWS_PER_PART).bit_length()
     ordered = rows.join(shares, names).withColumn("order", order) \
-        .withColumn("part", F.shiftright("order", 64 - ORDER_BITS))
+        .withColumn("part", F.shiftright("order", 64 - bits) if bits else F.lit(0))
     so_far = Window.partitionBy(*names).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     crossed = ordered.groupBy(*names, "part").agg(F.sum("tokens").alias("n"), F.first("left").alias("left")) \
         .withColumn("before", F.coalesce(F.sum("n").over(so_far), F.lit(0))) \
@@ -105,7 +109,7 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Map
         .where(F.col("total") > F.col("left")).groupBy(*names).agg(F.min("order").alias("cut"))
     plan = cut_lineage(shares.join(cut, names, "left").select(*names, "passes", "cut"))
 
-    copies = F.col("passes") + F.when(F.xxhash64("doc_id", F.lit(seed), "passes") < F.col("cut"), 1).otherwise(0)
+    copies = F.when(F.col("tokens") == 0, 1).otherwise(
+        F.col("passes") + F.when(F.xxhash64("id", F.lit(seed), "passes") < F.col("cut"), 1).otherwise(0))
     return placed.join(plan, names).withColumn("copies", copies.cast("int")).where("copies > 0") \
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))) \
-        .select(*docs.columns, "tokens", "epoch")
+        .select("row.*", "tokens", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch"))
