@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lfsurvey.sinks import cut_lineage
 
 FIRST_BITS, NEXT_BITS, KEY_BITS = 12, 4, 64
+TASK_BYTES = 1 << 28
 
 
 def text_bytes(text: str = "text") -> Column:
@@ -87,30 +88,31 @@ def _range_of(cuts: list[int]) -> Column:
     return start + F.size(F.filter(near, lambda k: k <= F.col("key")))
 
 
-def shard_rows(docs: DataFrame, shards: int = 16, tasks_per_shard: int = 8, tolerance: float = 0.01) -> DataFrame:
+def shard_rows(docs: DataFrame, shards: int = 16, tolerance: float = 0.01) -> DataFrame:
     """``docs`` with ``size``, ``shard`` (from 0) and ``slot`` (gapless from 0 within the shard).
 
     Shards hold equal bytes but for ``tolerance`` of a shard or one row; a null text counts as one byte.  Equal
     texts share a shard unless a boundary has to fall between them.  Each shard
-    is written by ``tasks_per_shard`` tasks; raise it with the size of the data.
+    is written by as many tasks as keep a task near ``TASK_BYTES``.
     Columns of ``docs`` with the added names are replaced.
     """
-    docs = docs.drop("size", "shard", "slot", "key")
-    keyed = docs.withColumns({"key": row_key(), "size": text_bytes()})
+    kept = [docs[c] for c in docs.columns if c not in ("size", "shard", "slot")]
+    keyed = docs.select(F.struct(*kept).alias("row"), F.col("doc_id").alias("id"), row_key().alias("key"), text_bytes().alias("size"))
     narrow = cut_lineage(keyed.select("key", F.col("size").alias("bytes")))
-    cuts = splitters(narrow, shards * tasks_per_shard, tolerance / shards)
+    tasks = -(-(narrow.agg(F.sum("bytes")).first()[0] or 1) // (shards * TASK_BYTES))
+    cuts = splitters(narrow, shards * tasks, tolerance / shards)
     piece = _range_of(cuts) if cuts else F.lit(0)
-    moved = keyed.withColumn("piece", piece).repartitionById(shards * tasks_per_shard, F.col("piece").cast("int")) \
-        .sortWithinPartitions("piece", "key", "doc_id").withColumn("place", F.monotonically_increasing_id())
-    moved = cut_lineage(moved)
+    moved = keyed.withColumn("piece", piece).repartitionById(shards * tasks, F.col("piece").cast("int")) \
+        .sortWithinPartitions("piece", "key", "id").withColumn("place", F.monotonically_increasing_id())
+    moved = cut_lineage(moved.drop("id", "key"))
     # rows of a piece are numbered in a row by their task, so its first number and the counts before it give slots
     pieces = moved.groupBy("piece").agg(F.min("place").alias("start"), F.count("*").alias("n")).collect()
     offset, before = {}, {}
     for p in sorted(pieces):
-        shard = p.piece // tasks_per_shard
+        shard = p.piece // tasks
         offset[p.piece] = before.get(shard, 0) - p.start
         before[shard] = before.get(shard, 0) + p.n
-    shift = F.get(F.from_json(F.lit(json.dumps([offset.get(i, 0) for i in range(shards * tasks_per_shard)])),
+    shift = F.get(F.from_json(F.lit(json.dumps([offset.get(i, 0) for i in range(shards * tasks)])),
                               "array<bigint>"), F.col("piece"))
-    return moved.withColumns({"shard": F.floor(F.col("piece") / tasks_per_shard).cast("int"),
-                              "slot": F.col("place") + shift}).drop("key", "piece", "place")
+    return moved.select("row.*", "size", F.floor(F.col("piece") / tasks).cast("int").alias("shard"),
+                        (F.col("place") + shift).alias("slot"))
