@@ -74,50 +74,64 @@ def _bucket_frequencies(docs: DataFrame) -> DataFrame:
         .groupBy("bucket").agg(F.sum("texts").alias("texts"))
 
 
-def _copy_keys(batches):
-    """``COPY_BANDS`` hashes of each text with words, each of its least shingles in ``COPY_ROWS`` random orders."""
+def _copy_keys(common: np.ndarray):
+    """Per text with words: ``COPY_BANDS`` hashes, each of its least shingles in ``COPY_ROWS`` random orders, and its common buckets."""
     factors = textbytes.mix(np.arange(1, COPY_BANDS * COPY_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-    for batch in batches:
-        for start, data, offsets in textbytes.slices(batch):
-            shingle, row = textbytes.shingles(*textbytes.words(data, offsets), SHINGLE_WORDS)
-            if not len(row):
-                continue
-            first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
-            least = np.stack([np.minimum.reduceat(shingle * f, first) for f in factors], 1)
-            powers = textbytes.powers(textbytes.BASE, COPY_ROWS + 1)[1:]
-            key = textbytes.mix((least.reshape(-1, COPY_BANDS, COPY_ROWS) * powers).sum(2, dtype=np.uint64)
-                                + np.arange(COPY_BANDS, dtype=np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(np.repeat(row[first] + start, COPY_BANDS))),
-                 pa.array(key.reshape(-1).view(np.int64))], ["doc_id", "key"])
-
-
-def _one_per_copy_group(docs: DataFrame) -> DataFrame:
+
+    def run(batches):
+        for batch in batches:
+            for start, data, offsets in textbytes.slices(batch):
+                shingle, row = textbytes.shingles(*textbytes.words(data, offsets), SHINGLE_WORDS)
+                if not len(row):
+                    continue
+                first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
+                least = np.stack([np.minimum.reduceat(shingle * f, first) for f in factors], 1)
+                powers = textbytes.powers(textbytes.BASE, COPY_ROWS + 1)[1:]
+                key = textbytes.mix((least.reshape(-1, COPY_BANDS, COPY_ROWS) * powers).sum(2, dtype=np.uint64)
+                                    + np.arange(COPY_BANDS, dtype=np.uint64))
+                bucket = (shingle >> np.uint64(46)).astype(np.int64)
+                often = np.unique((row * FREQUENCY_BUCKETS + bucket)[common[bucket]])
+                at = np.searchsorted(often, np.append(row[first], len(offsets)) * FREQUENCY_BUCKETS)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(row[first] + start)),
+                     pa.ListArray.from_arrays(np.arange(0, key.size + 1, COPY_BANDS, dtype=np.int32), pa.array(key.reshape(-1).view(np.int64))),
+                     pa.ListArray.from_arrays(at.astype(np.int32), pa.array((often % FREQUENCY_BUCKETS).astype(np.int32)))],
+                    ["doc_id", "keys", "common"])
+    return run
+
+
+def _one_per_copy_group(keyed: DataFrame) -> DataFrame:
     """``doc_id`` of the texts that share no key with a text of a smaller id.
 
     Near copies share most of their shingles and so at least one key almost
     surely; texts with only some boilerplate in common rarely do.
     """
-    return docs.select("doc_id", "text").mapInArrow(_copy_keys, "doc_id long, key long") \
-        .groupBy("key").agg(F.min("doc_id").alias("doc_id")) \
-        .groupBy("doc_id").agg(F.count("*").alias("keys")).where(F.col("keys") >= COPY_BANDS).select("doc_id")
+    return keyed.select("doc_id", F.explode("keys").alias("key")).groupBy("key").agg(F.min("doc_id").alias("doc_id")) \
+        .groupBy("doc_id").agg(F.count("*").alias("n")).where(F.col("n") >= COPY_BANDS).select("doc_id")
 
 
 def shingle_weights(docs: DataFrame, common_share: float = 0.01) -> ShingleWeights:
     """Weights from the document frequencies of the shingles, each group of copies counted as one text.
 
-    Frequencies are counted by hash bucket.  A shingle in fewer than
-    ``common_share`` of the groups gets the full weight; only buckets above that
-    share come to the driver, and their number is bounded by the mean number of
-    shingles in a text divided by the share, whatever the corpus size.
+    Frequencies are counted by hash bucket.  A shingle in at most
+    ``common_share`` of the texts gets the full weight.  The other buckets come to
+    the driver, and their number is bounded by the mean number of shingles in a
+    text divided by the share, whatever the corpus size.  They are counted
+    from ids and bucket numbers; the texts stay where they are.
     """
-    single = cut_lineage(_one_per_copy_group(docs))
+    frequent = _bucket_frequencies(docs)
+    n = docs.select("doc_id").count()
+    common = np.zeros(FREQUENCY_BUCKETS, bool)
+    common[[r.bucket for r in frequent.where(F.col("texts") > common_share * n).collect()]] = True
+    keyed = cut_lineage(docs.select("doc_id", "text").mapInArrow(_copy_keys(common), "doc_id long, keys array<long>, common array<int>"))
+    single = cut_lineage(_one_per_copy_group(keyed))
     n = max(single.count(), 1)
-    common = _bucket_frequencies(docs.join(single, "doc_id", "left_semi")) \
-        .where(F.col("texts") > common_share * n).collect()
-    idf = np.full(FREQUENCY_BUCKETS, 1 - np.log(max(common_share, 1 / n)), np.float32)
-    for bucket, texts in common:
-        idf[bucket] = 1 + max(np.log(n / texts), 0)
+    least = 1 - np.log(max(common_share, 1 / n))
+    idf = np.full(FREQUENCY_BUCKETS, least, np.float32)
+    counted = keyed.where(F.size("common") > 0).join(single, "doc_id", "left_semi") \
+        .select(F.explode("common").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("texts"))
+    for bucket, texts in counted.collect():
+        idf[bucket] = min(1 + np.log(n / texts), least)
     return ShingleWeights(idf)
 
 
@@ -152,7 +166,7 @@ def _sample(row, shingle, weight, n_rows, functions, tables):
 
 
 def signatures(docs: DataFrame, weights: ShingleWeights, bands: int = 12, rows: int = 4) -> DataFrame:
-    """``doc_id``, ``bag`` (a digest of the counted shingles) and ``bands``, one hash per band.
+    """``doc_id``, ``bag`` (a digest of the counted shingles), ``total`` weight and ``bands``, one hash per band.
 
     Texts without any word have the bag of the empty text.
     """
@@ -167,17 +181,18 @@ def signatures(docs: DataFrame, weights: ShingleWeights, bands: int = 12, rows:
                 at = np.searchsorted(row, np.arange(n + 1))
                 halves = [np.concatenate([[np.uint64(0)], np.cumsum(x)]) for x in (one, textbytes.mix(~one))]
                 bag = np.stack([(h[at[1:]] - h[at[:-1]]) for h in halves], 1)
-                drawn = _sample(row, shingle, weights.of(shingle, count), n, bands * rows, tables)
+                weight = weights.of(shingle, count)
+                drawn = _sample(row, shingle, weight, n, bands * rows, tables)
                 factors = textbytes.powers(textbytes.BASE, rows + 1)[1:]
                 band = textbytes.mix((drawn.reshape(n, bands, rows) * factors).sum(2, dtype=np.uint64)
                                      + np.arange(bands, dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays([
-                    ids.slice(first, n), pa.array([x.tobytes() for x in bag], pa.binary()),
+                    ids.slice(first, n), pa.array([x.tobytes() for x in bag], pa.binary()), pa.array(np.bincount(row, weight, n)),
                     pa.ListArray.from_arrays(np.arange(0, n * bands + 1, bands, dtype=np.int32),
                                              pa.array(band.reshape(-1).view(np.int64)))],
-                    ["doc_id", "bag", "bands"])
+                    ["doc_id", "bag", "total", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, bag binary, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, bag binary, total double, bands array<long>")
 
 
 def _similarities(weights: ShingleWeights):
@@ -204,13 +219,12 @@ def _similarities(weights: ShingleWeights):
     return run
 
 
-def links(pairs: DataFrame, docs: DataFrame, weights: ShingleWeights, threshold: float) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``: ids) whose weighted Jaccard similarity is at least ``threshold``."""
+def similarities(pairs: DataFrame, docs: DataFrame, weights: ShingleWeights) -> DataFrame:
+    """``pairs`` (``a``, ``b``: ids) with the weighted Jaccard ``similarity`` of their texts."""
     texts = docs.select("doc_id", "text")
-    return pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b") \
+    return pairs.join(texts.toDF("a", "text_a").hint("merge"), "a").join(texts.toDF("b", "text_b").hint("merge"), "b") \
         .select("a", "b", "text_a", "text_b") \
-        .mapInArrow(_similarities(weights), "a long, b long, similarity double") \
-        .where(F.col("similarity") >= threshold)
+        .mapInArrow(_similarities(weights), "a long, b long, similarity double")
 
 
 def _first_shingles(weights: ShingleWeights, texts_with: np.ndarray, threshold: float):
@@ -226,18 +240,20 @@ def _first_shingles(weights: ShingleWeights, texts_with: np.ndarray, threshold:
                 left = total[row] - (before - before[np.searchsorted(row, row)])
                 early = np.flatnonzero(left >= threshold * total[row])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(row[early] + first)), batch.column("class").take(pa.array(row[early] + first)),
+                    [*(batch.column(c).take(pa.array(row[early] + first)) for c in ("id", "class", "hub", "gap")),
                      pa.array(shingle[early].view(np.int64)), pa.array(left[early]), pa.array(total[row[early]])],
-                    ["id", "class", "shingle", "left", "total"])
+                    ["id", "class", "hub", "gap", "shingle", "left", "total"])
     return run
 
 
 def pairs_across(texts: DataFrame, weights: ShingleWeights, threshold: float) -> DataFrame:
-    """Pairs (``a`` < ``b``) of ``texts`` (``id``, ``class``, ``text``) of different classes that may be linked.
+    """Pairs (``a`` < ``b``) of ``texts`` (``id``, ``class``, ``text``, ``hub``, ``gap``) of different classes that may be linked.
 
     Every pair with a similarity of at least ``threshold`` is among them.  Such
     texts share a weight of at least ``threshold / (1 + threshold)`` of both
     totals, and all of it lies at or after the first shingle that they share.
+    ``gap`` is 1 minus the similarity to the text ``hub``.  Such gaps obey the triangle
+    inequality, so texts whose gaps to one hub differ by more than ``1 - threshold`` can't be linked.
     """
     texts_with = np.zeros(FREQUENCY_BUCKETS, np.int64)
     for bucket, n in _bucket_frequencies(texts).collect():
@@ -245,24 +261,26 @@ def pairs_across(texts: DataFrame, weights: ShingleWeights, threshold: float) ->
     threshold -= 1e-6  # sums of weights are rounded
     share = threshold / (1 + threshold)
     early = cut_lineage(texts.mapInArrow(_first_shingles(weights, texts_with, threshold),
-                                         "id long, class long, shingle long, left double, total double"))
+                                         "id long, class long, hub long, gap double, shingle long, left double, total double"))
     light = early.where(F.col("left") >= 2 * share * F.col("total")).alias("x")
     heavy = early.alias("y")
-    return light.join(heavy, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class"))
+    apart = (F.col("x.hub") == F.col("y.hub")) & (F.abs(F.col("x.gap") - F.col("y.gap")) > 1 - threshold)
+    return light.join(heavy, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class")) & ~F.coalesce(apart, F.lit(False))
                       & (F.struct("x.total", "x.id") < F.struct("y.total", "y.id"))
                       & (F.least("x.left", "y.left") >= share * (F.col("x.total") + F.col("y.total")))) \
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
-def _stars(members: DataFrame) -> DataFrame:
-    """Distinct pairs (``a`` < ``b``) of each member's ``id`` and its ``hub``."""
-    return members.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+def _stars(members: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs (``a`` < ``b``) of each member's ``id`` and its ``hub``, where their total weights allow a link."""
+    alike = F.least("total", "hub.total") >= (threshold - 1e-6) * F.greatest("total", "hub.total")
+    return members.where(alike).select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
 
 
 def _open_members(met: DataFrame, found: DataFrame) -> DataFrame:
-    """``bucket``, ``id`` and ``class`` of the members of buckets that hold more than one class."""
+    """``bucket``, ``id``, ``total`` and ``class`` of the members of buckets that hold more than one class."""
     placed = cut_lineage(met.join(found.withColumnRenamed("node", "id"), "id", "left")
-                         .select("bucket", "id", F.coalesce("class", "id").alias("class")))
+                         .select("bucket", "id", "total", F.coalesce("class", "id").alias("class")))
     mixed = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
     return placed.join(mixed, "bucket", "left_semi")
 
@@ -280,30 +298,35 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
     weights = shingle_weights(docs)
     signed = cut_lineage(signatures(docs, weights, bands, rows))
     wordless = F.col("bag") == F.lit(bytes(16))
-    first = signed.where(~wordless).groupBy("bag").agg(F.min(F.struct("doc_id", "bands")).alias("m")) \
+    first = signed.where(~wordless).groupBy("bag").agg(F.min(F.struct("doc_id", "total", "bands")).alias("m")) \
         .select("bag", "m.*")
     representatives = cut_lineage(first)
-    member = representatives.select(F.col("doc_id").alias("id"), F.posexplode("bands").alias("band", "bucket")) \
-        .select("id", F.xxhash64("band", "bucket").alias("bucket"))
+    member = representatives.select(F.col("doc_id").alias("id"), "total", F.posexplode("bands").alias("band", "bucket")) \
+        .select("id", "total", F.xxhash64("band", "bucket").alias("bucket"))
     # another hub in each bucket, so that a text unlike one hub still meets others
-    order = F.struct(F.xxhash64("id", "bucket").alias("order"), "id")
+    order = F.struct(F.xxhash64("id", "bucket").alias("order"), "id", "total")
     shared = member.groupBy("bucket").agg(F.min(order).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    met = cut_lineage(member.join(shared, "bucket").select("bucket", "id", F.col("hub.id").alias("hub")))
-    texts = cut_lineage(docs.join(met.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
-    near = cut_lineage(links(_stars(met.where("id != hub")), texts, weights, threshold))
+    met = cut_lineage(member.join(shared, "bucket").select("bucket", "id", "total", "hub"))
+    near = cut_lineage(similarities(_stars(met.where("id != hub.id"), threshold), docs, weights).where(F.col("similarity") >= threshold))
     found = classes(near)
 
     # the best linked text of a bucket is close to more of the others than a random one
     linked = near.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
-    open_met = _open_members(met, found)
-    best = open_met.join(linked, "id").groupBy("bucket").agg(F.max(F.struct("links", "id", "class")).alias("hub"))
-    again = open_met.join(best, "bucket").where("class != hub.class").select("id", F.col("hub.id").alias("hub"))
-    near = cut_lineage(near.union(links(_stars(again), texts, weights, threshold)))
+    open_met = cut_lineage(_open_members(met, found))
+    best = open_met.join(linked, "id").groupBy("bucket").agg(F.max(F.struct("links", "id", "class", "total")).alias("hub"))
+    again = cut_lineage(open_met.join(best, "bucket").where("class != hub.class").select("id", "total", "hub"))
+    texts = cut_lineage(docs.join(open_met.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi"))
+    seen = cut_lineage(similarities(_stars(again, threshold), texts, weights))
+    near = cut_lineage(near.union(seen.where(F.col("similarity") >= threshold)))
     found = classes(near)
 
-    rest = _open_members(met, found).select("id", "class").distinct() \
-        .join(texts.select(F.col("doc_id").alias("id"), "text"), "id")
-    more = links(pairs_across(rest, weights, threshold), texts, weights, threshold)
+    # how far each text is from the hub that most texts were compared with
+    gap = seen.union(seen.select("b", "a", "similarity")).toDF("id", "hub", "gap").withColumn("gap", 1 - F.col("gap"))
+    crowd = gap.groupBy("hub").agg(F.count("*").alias("n"))
+    gap = gap.join(crowd, "hub").groupBy("id").agg(F.max(F.struct("n", "hub", "gap")).alias("to")).select("id", "to.hub", "to.gap")
+    rest = _open_members(met, found).select("id", "class").distinct().join(gap, "id", "left") \
+        .join(texts.select(F.col("doc_id").alias("id"), "text").hint("merge"), "id")
+    more = similarities(pairs_across(rest, weights, threshold), texts, weights).where(F.col("similarity") >= threshold)
     found = classes(near.union(more))
 
     of_bag = representatives.join(found, F.col("doc_id") == F.col("node"), "left") \

@@ -40,6 +40,21 @@ def test_toxicity_without_labels_scores_zero(spark):
     assert toxicity.score_texts(docs_of(spark, ["a b"]), model).first().score < 1e-9
 
 
+def test_toxicity_learns_terms_that_matter_only_together(spark):
+    rng = random.Random(21)
+
+    def text(i):
+        # made up: "zonk" is harmless alone; beside "vlim", as common in harmless texts, it insults
+        extra = {0: " zonk vlim", 1: " zonk", 2: " zonk", 3: " vlim", 4: " vlim"}.get(i % 20, "")
+        return sentence(rng, 40) + extra, int(i % 20 == 0 or i % 40 in (7, 9))  # some insults of other kinds
+
+    rows = [text(i) for i in range(4000)]
+    model = toxicity.train(spark.createDataFrame(rows[:3600], "text string, label int"))
+    scores = [r.score for r in toxicity.score_texts(docs_of(spark, [t for t, _ in rows[3600:]]), model, "score").orderBy("doc_id").collect()]
+    both, one = scores[0::20], scores[1::20] + scores[3::20]
+    assert min(both) > max(one)
+
+
 # ---------------------------------------------------------------- mixing
 
 def test_mix_hands_shortages_to_siblings_first(spark):
@@ -53,6 +68,18 @@ def test_mix_hands_shortages_to_siblings_first(spark):
     assert out.where("source = 'x'").groupBy("doc_id").count().where("count != 2").count() == 0
 
 
+def test_mix_with_a_textless_source_and_one_left_out(spark):
+    rows = [(i, "w " * 10, "a", 1, 2) for i in range(20)] + [(50 + i, [None, "", " "][i % 3], "empty", 1, 2) for i in range(6)] \
+        + [(90 + i, "w w", "out", 1, 2) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, passes int, cut int").withColumn("copies", F.lit(9))
+    out = mixing.mix(docs, {"source": F.col("source")}, {"source": {"out": 0}}, max_epochs=2)
+    assert out.columns == [*docs.columns, "tokens", "epoch"]
+    times = Counter(r.doc_id for r in out.collect())
+    assert sum(times[i] for i in range(20)) == 21 and all(times[i] in (1, 2) for i in range(20))
+    assert [times[50 + i] for i in range(6)] == [1] * 6 and not any(times[90 + i] for i in range(5))
+    assert out.where("passes = 1 and cut = 2 and copies = 9").count() == out.count()
+
+
 def test_mix_of_nothing(spark):
     assert mixing.mix(docs_of(spark, []), {"source": F.lit("s")}, {}).count() == 0
 
@@ -274,6 +301,16 @@ def test_shards_are_even_and_gapless_with_a_hot_text(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_keep_columns_named_like_their_own(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "TASK_BYTES", 100)  # several tasks for each shard
+    docs = docs_of(spark, ["some text", "more", None, ""] * 20).withColumns({n: F.lit(n) for n in ("key", "piece", "place", "id", "row")})
+    out = sharding.shard_rows(docs, shards=2)
+    assert out.columns == [*docs.columns, "size", "shard", "slot"]
+    assert out.where("key = 'key' and piece = 'piece' and place = 'place' and id = 'id' and row = 'row'").count() == 80
+    assert sorted((r.shard, r.slot) for r in out.collect()) == [(s, i) for s, n in sorted(Counter(r.shard for r in out.collect()).items())
+                                                                for i in range(n)]
+
+
 def test_empty_tables(spark):
     none = docs_of(spark, [])
     assert neardup.near_duplicate_classes(none).count() == 0
