@@ -8,6 +8,7 @@ returns, so a lost executor never costs more than the stage it was working on.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lfsurvey.llm import contamination, neardup, queries, sharding
 from lfsurvey.sinks import cut_lineage
@@ -15,8 +16,11 @@ from lfsurvey.sinks import cut_lineage
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score is low."""
-    scored = queries.score_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return scored.where(scored.score < queries.TOXIC_FROM).select(docs.columns)
+    name = "toxicity"
+    while name in docs.columns:
+        name = f"_{name}"
+    scored = queries.score_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"), name)
+    return scored.where(F.col(name) < queries.TOXIC_FROM).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,7 +35,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the wanted shares of domains, languages and sources ask for."""
-    return queries.mix_by_source(docs).select(docs.columns)
+    return queries.mix_by_source(docs.select(F.struct("*").alias("whole"), "doc_id", "text", "lang", "source")).select("whole.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
