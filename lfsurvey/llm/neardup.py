@@ -240,20 +240,18 @@ def _first_shingles(weights: ShingleWeights, texts_with: np.ndarray, threshold:
                 left = total[row] - (before - before[np.searchsorted(row, row)])
                 early = np.flatnonzero(left >= threshold * total[row])
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).take(pa.array(row[early] + first)) for c in ("id", "class", "hub", "gap")),
+                    [*(batch.column(c).take(pa.array(row[early] + first)) for c in ("id", "class")),
                      pa.array(shingle[early].view(np.int64)), pa.array(left[early]), pa.array(total[row[early]])],
-                    ["id", "class", "hub", "gap", "shingle", "left", "total"])
+                    ["id", "class", "shingle", "left", "total"])
     return run
 
 
 def pairs_across(texts: DataFrame, weights: ShingleWeights, threshold: float) -> DataFrame:
-    """Pairs (``a`` < ``b``) of ``texts`` (``id``, ``class``, ``text``, ``hub``, ``gap``) of different classes that may be linked.
+    """Pairs (``a`` < ``b``) of ``texts`` (``id``, ``class``, ``text``) of different classes that may be linked.
 
     Every pair with a similarity of at least ``threshold`` is among them.  Such
     texts share a weight of at least ``threshold / (1 + threshold)`` of both
     totals, and all of it lies at or after the first shingle that they share.
-    ``gap`` is 1 minus the similarity to the text ``hub``.  Such gaps obey the triangle
-    inequality, so texts whose gaps to one hub differ by more than ``1 - threshold`` can't be linked.
     """
     texts_with = np.zeros(FREQUENCY_BUCKETS, np.int64)
     for bucket, n in _bucket_frequencies(texts).collect():
@@ -261,11 +259,10 @@ def pairs_across(texts: DataFrame, weights: ShingleWeights, threshold: float) ->
     threshold -= 1e-6  # sums of weights are rounded
     share = threshold / (1 + threshold)
     early = cut_lineage(texts.mapInArrow(_first_shingles(weights, texts_with, threshold),
-                                         "id long, class long, hub long, gap double, shingle long, left double, total double"))
+                                         "id long, class long, shingle long, left double, total double"))
     light = early.where(F.col("left") >= 2 * share * F.col("total")).alias("x")
     heavy = early.alias("y")
-    apart = (F.col("x.hub") == F.col("y.hub")) & (F.abs(F.col("x.gap") - F.col("y.gap")) > 1 - threshold)
-    return light.join(heavy, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class")) & ~F.coalesce(apart, F.lit(False))
+    return light.join(heavy, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class"))
                       & (F.struct("x.total", "x.id") < F.struct("y.total", "y.id"))
                       & (F.least("x.left", "y.left") >= share * (F.col("x.total") + F.col("y.total")))) \
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
@@ -314,17 +311,12 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
     linked = near.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
     open_met = cut_lineage(_open_members(met, found))
     best = open_met.join(linked, "id").groupBy("bucket").agg(F.max(F.struct("links", "id", "class", "total")).alias("hub"))
-    again = cut_lineage(open_met.join(best, "bucket").where("class != hub.class").select("id", "total", "hub"))
+    again = open_met.join(best, "bucket").where("class != hub.class").select("id", "total", "hub")
     texts = cut_lineage(docs.join(open_met.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi"))
-    seen = cut_lineage(similarities(_stars(again, threshold), texts, weights))
-    near = cut_lineage(near.union(seen.where(F.col("similarity") >= threshold)))
+    near = cut_lineage(near.union(similarities(_stars(again, threshold), texts, weights).where(F.col("similarity") >= threshold)))
     found = classes(near)
 
-    # how far each text is from the hub that most texts were compared with
-    gap = seen.union(seen.select("b", "a", "similarity")).toDF("id", "hub", "gap").withColumn("gap", 1 - F.col("gap"))
-    crowd = gap.groupBy("hub").agg(F.count("*").alias("n"))
-    gap = gap.join(crowd, "hub").groupBy("id").agg(F.max(F.struct("n", "hub", "gap")).alias("to")).select("id", "to.hub", "to.gap")
-    rest = _open_members(met, found).select("id", "class").distinct().join(gap, "id", "left") \
+    rest = _open_members(met, found).select("id", "class").distinct() \
         .join(texts.select(F.col("doc_id").alias("id"), "text").hint("merge"), "id")
     more = similarities(pairs_across(rest, weights, threshold), texts, weights).where(F.col("similarity") >= threshold)
     found = classes(near.union(more))
