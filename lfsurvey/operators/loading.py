@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lfsurvey import schemas as S
 from lfsurvey.functions import text as tx
 from lfsurvey.operators.deliveries import LINE_KEYS, latest_lines
+from lfsurvey.sources.staged import cells_by_header
 
 REJECT_REASON = "reject_reason"
 
@@ -277,9 +278,9 @@ def dwelling_reject_reason() -> Column:
     return _dwelling_reason(tx.trimmed_text("periodo"), overflow, long_id)
 
 
-def coerce_dwelling_lines(lines: DataFrame) -> DataFrame:
-    """Line keys, the reject reason and all 105 typed dwelling columns."""
-    names = list(LINE_KEYS)
+def coerce_dwelling_lines(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Line keys, the reject reason, the columns named by ``carry`` and all 105 typed dwelling columns."""
+    names = [*LINE_KEYS, *carry]
     staged = _staged_coercion(lines, DWELLING_KINDS, [_q(n) for n in names], names)
     ints = [c for c in S.DWELLING_COLUMNS if DWELLING_KINDS[c] in ("int", "bigint")]
     reason = (
@@ -288,7 +289,7 @@ def coerce_dwelling_lines(lines: DataFrame) -> DataFrame:
         f"WHEN {_flag_any(list(S.DWELLING_IDS))} THEN 'id_overflow' END"
     )
     return staged.selectExpr(
-        *map(_q, names), f"{reason} AS {REJECT_REASON}",
+        *map(_q, names[:3]), f"{reason} AS {REJECT_REASON}", *map(_q, names[3:]),
         *[f"CAST({_q('v_' + c)} AS {S.DWELLING_SCHEMA[c].dataType.simpleString()}) AS {_q(c)}"
           for c in S.DWELLING_COLUMNS],
     )
@@ -309,6 +310,22 @@ def dwelling_rejects(rows: DataFrame) -> DataFrame:
         "source_file", "line_no", F.col(REJECT_REASON).alias("reason"))
 
 
+# ---------------------------------------------------------------- staged files
+
+STAGED = {"persona": (S.PERSON_COLUMNS, coerce_person_lines), "vivienda": (S.DWELLING_COLUMNS, coerce_dwelling_lines)}
+
+
+def load_staged_lines(lines: DataFrame, dataset: str) -> DataFrame:
+    """Lines of staged CSVs (see ``sources.staged``) coerced and tagged as the raw tables' lines are.
+
+    A line with more cells than its header can't be placed and is rejected as ``too_many_cells``.
+    """
+    columns, coerce = STAGED[dataset]
+    tagged = coerce(cells_by_header(lines, columns), carry=("too_long",))
+    reason = F.when(F.col("too_long"), "too_many_cells").otherwise(F.col(REJECT_REASON))
+    return tagged.withColumn(REJECT_REASON, reason).drop("too_long")
+
+
 # ---------------------------------------------------------------- audits
 
 def _audit(tagged: DataFrame, dataset: str) -> DataFrame:

@@ -139,7 +139,7 @@ def declare_tables(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def archive_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of every landed archive; unreadable archives are logged and yield an error row."""
-    expanded = ls.archive_expand(src.landed_files(spark, data_dir))
+    expanded = sinks.cut_lineage(ls.archive_expand(src.landed_files(spark, data_dir)))
     n_bad = expanded.filter(F.col("error").isNotNull()).count()
     if n_bad:
         log.warning("%d archive(s) could not be read and were skipped", n_bad)

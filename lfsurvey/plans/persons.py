@@ -38,11 +38,16 @@ def persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.load_person_table(src.person_rows(spark, data_dir))
 
 
-def persons_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return persons(spark, data_dir).withColumnsRenamed({"area": "area_code"}).select(
+def by_period(typed: DataFrame) -> DataFrame:
+    """Typed persons with survey year and month, and ``area`` as an integer."""
+    return typed.withColumnsRenamed({"area": "area_code"}).select(
         "*", *period_columns()[:2], F.col("area_code").try_cast("int").alias("area"))
 
 
+def persons_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return by_period(persons(spark, data_dir))
+
+
 def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.load_geo_dictionary(src.geo_dictionary_rows(spark, data_dir))
 
