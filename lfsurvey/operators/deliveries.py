@@ -24,23 +24,31 @@ def latest_deliveries(rows: DataFrame) -> DataFrame:
     return rows.groupBy("source_file").agg(F.max("file_modified").alias("file_modified"))
 
 
-def latest_lines(rows: DataFrame) -> DataFrame:
-    """Lines of each file's latest delivery, exact copies of a line collapsed to one.
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Rows of each file's latest delivery, copies included.
 
     The semi join against the per-file maximum is broadcast by adaptive
     execution when the file list is small and falls back to a shuffle join
-    otherwise.  Copies are collapsed by numbering the rows of each line key
-    after a shuffle on the full key (file, delivery, line), which spreads even
-    a file holding a third of all rows over many tasks; unlike an aggregate,
-    the map side only forwards rows, so the text cells need no aggregation
-    buffers.
+    otherwise.
+    """
+    return rows.join(latest_deliveries(rows), list(DELIVERY_KEYS), "left_semi")
+
+
+def latest_lines(rows: DataFrame) -> DataFrame:
+    """Raw lines of each file's latest delivery, exact copies of a line collapsed to one.
+
+    This moves all cells of a line.  Where only some are needed, derive those from
+    :func:`latest_rows` first and collapse the copies then.
     """
-    latest = latest_deliveries(rows)
-    kept = rows.join(latest, list(DELIVERY_KEYS), "left_semi")
-    return dedupe_lines(kept)
+    return dedupe_lines(latest_rows(rows))
 
 
 def dedupe_lines(rows: DataFrame) -> DataFrame:
-    """One row per line key; the rows sharing a key are identical copies, so any one is kept."""
+    """One row per line key; the rows sharing a key are identical copies, so any one is kept.
+
+    Rows are numbered after a shuffle on the full key (file, delivery, line), which spreads even
+    a file holding a third of all rows over many tasks.  Unlike an aggregate, the map side only
+    forwards rows, and columns that nobody asks for are pruned before the shuffle.
+    """
     per_line = Window.partitionBy(*LINE_KEYS).orderBy(*LINE_KEYS)
     return rows.withColumn("_copy", F.row_number().over(per_line)).filter(F.col("_copy") == 1).drop("_copy")

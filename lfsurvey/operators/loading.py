@@ -9,30 +9,24 @@ holds per file.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lfsurvey import schemas as S
 from lfsurvey.functions import text as tx
-from lfsurvey.operators.deliveries import LINE_KEYS, latest_lines
+from lfsurvey.operators.deliveries import LINE_KEYS, dedupe_lines, latest_rows
 from lfsurvey.sources.staged import cells_by_header
 
 REJECT_REASON = "reject_reason"
 
 
-def _any(flags: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, flags) if flags else F.lit(False)
-
-
 # ---------------------------------------------------------------- staged coercion
 #
-# Coercion runs as four narrow projections instead of one wide expression per
-# column: trim once, validate the trimmed text, cast it, then derive overflow
-# flags and the reject reason from the casts.  Each step references the
+# Coercion runs as narrow projections instead of one wide expression per
+# column: trim once, validate the trimmed text, then cast it.  Each step references the
 # previous step's columns, so no cell is trimmed or matched twice and every
-# step stays small enough for generated code.
+# step stays small enough for generated code.  The reject reason comes from the raw
+# cells, so a report that needs few columns coerces only those.
 
 def _kind(c: str, doubles, bigints, ids, strings, trimmed: bool) -> str:
     if c in doubles:
@@ -63,9 +57,9 @@ def _q(name: str) -> str:
 
 
 def _staged_coercion(lines: DataFrame, kinds: dict[str, str], keep: list[str], names: list[str]) -> DataFrame:
-    """``names`` (the ``keep`` expressions) plus typed ``v_<col>`` and overflow ``of_<col>`` per column.
+    """``names`` (the ``keep`` expressions) plus a typed ``v_<col>`` per column.
 
-    The four steps are SQL expression lists, so each step is one call into
+    The steps are SQL expression lists, so each step is one call into
     the JVM however many columns the table has.
     """
     cols = list(kinds)
@@ -95,11 +89,10 @@ def _staged_coercion(lines: DataFrame, kinds: dict[str, str], keep: list[str], n
     for c in cols:
         k, t, ok, v = kinds[c], _q("t_" + c), _q("ok_" + c), _q("v_" + c)
         if k in ("int", "bigint"):
-            step3 += [ok, f"CASE WHEN {ok} THEN try_cast({t} AS {k.upper()}) END AS {v}"]
+            step3.append(f"CASE WHEN {ok} THEN try_cast({t} AS {k.upper()}) END AS {v}")
         elif k == "id":
             digits = f"(length({t}) - CAST(startswith({t}, '-') AS INT))"
-            step3 += [f"({ok} AND {digits} > 38) AS {_q('of_' + c)}",
-                      f"CASE WHEN {ok} AND {digits} <= 38 THEN try_cast({t} AS DECIMAL(38,0)) END AS {v}"]
+            step3.append(f"CASE WHEN {ok} AND {digits} <= 38 THEN try_cast({t} AS DECIMAL(38,0)) END AS {v}")
         elif k == "double":
             step3.append(f"CASE WHEN {ok} THEN try_cast({t} AS DOUBLE) END AS {_q('d_' + c)}")
         elif k == "geo":
@@ -109,123 +102,79 @@ def _staged_coercion(lines: DataFrame, kinds: dict[str, str], keep: list[str], n
     s3 = s2.selectExpr(*map(_q, names), *step3)
     step4 = []
     for c in cols:
-        k, v = kinds[c], _q("v_" + c)
-        if k in ("int", "bigint"):
-            step4 += [v, f"({_q('ok_' + c)} AND {v} IS NULL) AS {_q('of_' + c)}"]
-        elif k == "id":
-            step4 += [v, _q("of_" + c)]
-        elif k == "double":
-            d = _q("d_" + c)
-            step4.append(f"CASE WHEN NOT isnan({d}) AND abs({d}) < double('inf') THEN {d} END AS {v}")
-        else:
-            step4.append(v)
+        v, d = _q("v_" + c), _q("d_" + c)
+        finite = f"CASE WHEN NOT isnan({d}) AND abs({d}) < double('inf') THEN {d} END AS {v}"
+        step4.append(finite if kinds[c] == "double" else v)
     return s3.selectExpr(*map(_q, names), *step4)
 
 
-def _flag_any(cols: list[str]) -> str:
-    return " OR ".join(_q("of_" + c) for c in cols)
+def _overflow_sql(kinds: dict[str, str]) -> tuple[str, str]:
+    """SQL tests of a raw line: an integer cell outside its type's range, and an identifier of over 38 digits.
 
+    Hardly any line holds a number that long, so one pattern over all cells
+    decides whether they are looked at one by one.
+    """
+    def found(of: tuple[str, ...], digits: int, test: str) -> str:
+        cells = ", ".join(_q(c) for c in kinds if kinds[c] in of)
+        whole = f"btrim(x, {_WS_SQL})"
+        return (f"(concat_ws(' ', {cells}) RLIKE '[0-9]{{{digits}}}' AND "
+                f"exists(array({cells}), x -> {whole} RLIKE {_INT_SQL} AND {test.format(whole)}))")
+    ints = found(("int",), 10, "try_cast({} AS INT) IS NULL")
+    bigints = found(("bigint",), 19, "try_cast({} AS BIGINT) IS NULL")
+    return f"({ints} OR {bigints})", found(("id",), 39, "length(replace({}, '-', '')) > 38")
 
-# ---------------------------------------------------------------- persons
 
-def person_value(c: str) -> Column:
-    """Typed value of one raw person cell (a single-column form of the staged coercion)."""
-    if c in S.PERSON_DOUBLE:
-        return tx.parse_decimal(c)
-    if c in S.PERSON_BIGINT:
-        return tx.parse_integer(c, "bigint")
-    if c in S.PERSON_IDS:
-        return tx.parse_id(c)
-    if c == "ciudad":
-        return tx.pad_geo_code(c)
-    if c in S.PERSON_STRING:
-        return tx.blank_to_null(c)
-    return tx.parse_integer(c, "int")
+def _text_sql(c: str) -> str:
+    return f"CASE WHEN {_q(c)} IS NULL OR btrim({_q(c)}, {_WS_SQL}) IN ({_TOKENS_SQL}) THEN NULL ELSE {_q(c)} END"
+
 
+# ---------------------------------------------------------------- persons
 
 PERSON_KINDS = {c: _kind(c, S.PERSON_DOUBLE, S.PERSON_BIGINT, S.PERSON_IDS, S.PERSON_STRING, False)
                 for c in S.PERSON_COLUMNS}
 
 
-def person_reject_reason() -> Column:
-    """First loading rule a raw person line breaks, NULL when the line loads.
-
-    In order: a missing parish code; a period that is not six ASCII digits; an
-    area that is not a number 0-255; an integer cell outside its type's
-    range; an identifier longer than 38 digits.
-    """
-    ciudad = tx.pad_geo_code("ciudad")
-    periodo = tx.blank_to_null("periodo")
-    area = tx.blank_to_null("area")
-    area_ok = F.coalesce(area.rlike(r"^[0-9]+$") & area.try_cast("int").between(0, 255), F.lit(False))
-    overflow = _any([tx.integer_overflows(c, "int") for c in S.PERSON_INT]
-                    + [tx.integer_overflows(c, "bigint") for c in S.PERSON_BIGINT])
-    long_id = _any([F.coalesce(tx.digit_count(c) > 38, F.lit(False)) for c in S.PERSON_IDS])
-    return _person_reason(ciudad, periodo, area, area_ok, overflow, long_id)
-
-
-def _person_reason(ciudad, periodo, area, area_ok, overflow, long_id) -> Column:
-    return (
-        F.when(ciudad.isNull(), "ciudad_missing")
-        .when(~tx.is_six_digits(periodo), "periodo_invalid")
-        .when(area.isNotNull() & ~area_ok, "area_invalid")
-        .when(overflow, "integer_overflow")
-        .when(long_id, "id_overflow")
-    )
-
-
 def coerce_person_lines(lines: DataFrame, keep_raw: tuple[str, ...] = (), carry: tuple[str, ...] = ()) -> DataFrame:
     """Line keys, the reject reason and all 84 typed person columns.
 
     ``keep_raw`` names raw cells to carry along as ``raw_<name>``; ``carry``
     names other columns of ``lines`` passed through unchanged.
     """
-    names = [*LINE_KEYS, *[f"raw_{c}" for c in keep_raw], *carry]
-    keep = [*map(_q, LINE_KEYS), *[f"{_q(c)} AS {_q('raw_' + c)}" for c in keep_raw], *map(_q, carry)]
-    staged = _staged_coercion(lines, PERSON_KINDS, keep, names)
-    ints = [c for c in S.PERSON_COLUMNS if PERSON_KINDS[c] in ("int", "bigint")]
+    names = [*LINE_KEYS, REJECT_REASON, *[f"raw_{c}" for c in keep_raw], *carry]
+    overflow, long_id = _overflow_sql(PERSON_KINDS)
     reason = (
-        "CASE WHEN v_ciudad IS NULL THEN 'ciudad_missing' "
-        "WHEN NOT coalesce(v_periodo RLIKE '^[0-9]{6}$', false) THEN 'periodo_invalid' "
-        "WHEN v_area IS NOT NULL AND NOT coalesce(v_area RLIKE '^[0-9]+$' "
-        "AND try_cast(v_area AS INT) BETWEEN 0 AND 255, false) THEN 'area_invalid' "
-        f"WHEN {_flag_any(ints)} THEN 'integer_overflow' "
-        f"WHEN {_flag_any(list(S.PERSON_IDS))} THEN 'id_overflow' END"
-    )
-    return staged.selectExpr(
-        *map(_q, names[:3]), f"{reason} AS {REJECT_REASON}", *map(_q, names[3:]),
-        *[f"CAST({_q('v_' + c)} AS {S.PERSON_SCHEMA[c].dataType.simpleString()}) AS {_q(c)}"
-          for c in S.PERSON_COLUMNS],
+        f"CASE WHEN ({_text_sql('ciudad')}) IS NULL THEN 'ciudad_missing' "
+        f"WHEN NOT coalesce(({_text_sql('periodo')}) RLIKE '^[0-9]{{6}}$', false) THEN 'periodo_invalid' "
+        f"WHEN ({_text_sql('area')}) IS NOT NULL AND NOT coalesce(area RLIKE '^[0-9]+$' "
+        "AND try_cast(area AS INT) BETWEEN 0 AND 255, false) THEN 'area_invalid' "
+        f"WHEN {overflow} THEN 'integer_overflow' WHEN {long_id} THEN 'id_overflow' END"
     )
+    keep = [*map(_q, LINE_KEYS), f"{reason} AS {REJECT_REASON}", *[f"{_q(c)} AS {_q('raw_' + c)}" for c in keep_raw], *map(_q, carry)]
+    return _staged_coercion(lines, PERSON_KINDS, keep, names).selectExpr(*map(_q, names), *_stored_types(S.PERSON_SCHEMA))
+
+
+def _stored_types(schema) -> list[str]:
+    return [f"CAST({_q('v_' + f.name)} AS {f.dataType.simpleString()}) AS {_q(f.name)}" for f in schema]
 
 
 def person_load(rows: DataFrame, keep_raw: tuple[str, ...] = ()) -> DataFrame:
     """Latest-delivery person lines, coerced and tagged (loaded and rejected together)."""
-    return coerce_person_lines(latest_lines(rows), keep_raw)
+    return dedupe_lines(coerce_person_lines(latest_rows(rows), keep_raw))
 
 
 def loadable(tagged: DataFrame) -> DataFrame:
-    """Tagged lines without a reject reason, reason column dropped.
-
-    The reason is computed once, in the staged projections.  A filter on it
-    would otherwise be pushed below those projections with the reason
-    expanded in place, evaluating every cell's checks a second time; the
-    partition-id column (non-deterministic, so filters stay above it) keeps
-    the filter where the reason already exists.
-    """
-    return (tagged.withColumn("_part", F.spark_partition_id())
-            .filter(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON, "_part"))
+    """Tagged lines without a reject reason, reason column dropped."""
+    return tagged.filter(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON)
 
 
 def rejected(tagged: DataFrame) -> DataFrame:
-    """Tagged lines with a reject reason (see :func:`loadable`)."""
-    return tagged.withColumn("_part", F.spark_partition_id()).filter(
-        F.col(REJECT_REASON).isNotNull()).drop("_part")
+    """Tagged lines with a reject reason."""
+    return tagged.filter(F.col(REJECT_REASON).isNotNull())
 
 
 def load_person_table(rows: DataFrame) -> DataFrame:
     """The typed person table: line keys plus the 84 survey columns of every loadable line."""
-    return loadable(person_load(rows))
+    return dedupe_lines(loadable(coerce_person_lines(latest_rows(rows))))
 
 
 def person_rejects(rows: DataFrame) -> DataFrame:
@@ -239,69 +188,27 @@ def person_rejects(rows: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- dwellings
 
-def dwelling_value(c: str) -> Column:
-    """Typed value of one raw dwelling cell; text cells are trimmed."""
-    if c in S.DWELLING_DOUBLE:
-        return tx.parse_decimal(c)
-    if c in S.DWELLING_BIGINT:
-        return tx.parse_integer(c, "bigint")
-    if c in S.DWELLING_IDS:
-        return tx.parse_id(c)
-    if c == "ciudad":
-        return tx.pad_geo_code(c)
-    if c in S.DWELLING_STRING:
-        return tx.trimmed_text(c)
-    return tx.parse_integer(c, "int")
-
-
 DWELLING_KINDS = {c: _kind(c, S.DWELLING_DOUBLE, S.DWELLING_BIGINT, S.DWELLING_IDS, S.DWELLING_STRING, True)
                   for c in S.DWELLING_COLUMNS}
 
 
-def _dwelling_reason(periodo, overflow, long_id) -> Column:
-    return (
-        F.when(periodo.isNull(), "periodo_missing")
-        .when(overflow, "integer_overflow")
-        .when(long_id, "id_overflow")
-    )
-
-
-def dwelling_reject_reason() -> Column:
-    """First loading rule a raw dwelling line breaks, NULL when the line loads.
-
-    In order: a missing period; an integer cell outside its type's range; an
-    identifier longer than 38 digits.
-    """
-    overflow = _any([tx.integer_overflows(c, "int") for c in S.DWELLING_INT]
-                    + [tx.integer_overflows(c, "bigint") for c in S.DWELLING_BIGINT])
-    long_id = _any([F.coalesce(tx.digit_count(c) > 38, F.lit(False)) for c in S.DWELLING_IDS])
-    return _dwelling_reason(tx.trimmed_text("periodo"), overflow, long_id)
-
-
 def coerce_dwelling_lines(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Line keys, the reject reason, the columns named by ``carry`` and all 105 typed dwelling columns."""
-    names = [*LINE_KEYS, *carry]
-    staged = _staged_coercion(lines, DWELLING_KINDS, [_q(n) for n in names], names)
-    ints = [c for c in S.DWELLING_COLUMNS if DWELLING_KINDS[c] in ("int", "bigint")]
-    reason = (
-        "CASE WHEN v_periodo IS NULL THEN 'periodo_missing' "
-        f"WHEN {_flag_any(ints)} THEN 'integer_overflow' "
-        f"WHEN {_flag_any(list(S.DWELLING_IDS))} THEN 'id_overflow' END"
-    )
-    return staged.selectExpr(
-        *map(_q, names[:3]), f"{reason} AS {REJECT_REASON}", *map(_q, names[3:]),
-        *[f"CAST({_q('v_' + c)} AS {S.DWELLING_SCHEMA[c].dataType.simpleString()}) AS {_q(c)}"
-          for c in S.DWELLING_COLUMNS],
-    )
+    names = [*LINE_KEYS, REJECT_REASON, *carry]
+    overflow, long_id = _overflow_sql(DWELLING_KINDS)
+    reason = (f"CASE WHEN ({_text_sql('periodo')}) IS NULL THEN 'periodo_missing' "
+              f"WHEN {overflow} THEN 'integer_overflow' WHEN {long_id} THEN 'id_overflow' END")
+    keep = [*map(_q, LINE_KEYS), f"{reason} AS {REJECT_REASON}", *map(_q, carry)]
+    return _staged_coercion(lines, DWELLING_KINDS, keep, names).selectExpr(*map(_q, names), *_stored_types(S.DWELLING_SCHEMA))
 
 
 def dwelling_load(rows: DataFrame) -> DataFrame:
-    return coerce_dwelling_lines(latest_lines(rows))
+    return dedupe_lines(coerce_dwelling_lines(latest_rows(rows)))
 
 
 def load_dwelling_table(rows: DataFrame) -> DataFrame:
     """The typed dwelling table: line keys plus the 105 survey columns of every loadable line."""
-    return loadable(dwelling_load(rows))
+    return dedupe_lines(loadable(coerce_dwelling_lines(latest_rows(rows))))
 
 
 def dwelling_rejects(rows: DataFrame) -> DataFrame:

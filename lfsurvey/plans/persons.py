@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lfsurvey.operators import geography as geo
 from lfsurvey.operators import indicators as ind
 from lfsurvey.operators import loading as ld
-from lfsurvey.operators.deliveries import latest_lines
+from lfsurvey.operators.deliveries import LINE_KEYS, dedupe_lines, latest_rows
 from lfsurvey.functions.text import pad_geo_code
 from lfsurvey.operators.harmonize import BATCH_INPUTS, batch_field_columns, indicator_input_files
 from lfsurvey.schemas import INDICATOR_NAMES
@@ -54,8 +54,8 @@ def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_persons(spark: SparkSession, data_dir: str, columns=ind.VIEW_INPUTS) -> DataFrame:
     """Loaded persons with period keys, parish code and names; the join runs on raw lines."""
-    lines = geo.enrich_lines(latest_lines(src.person_rows(spark, data_dir)), dictionary(spark, data_dir))
-    typed = ld.loadable(ld.coerce_person_lines(lines, carry=geo.GEO_COLUMNS))
+    lines = geo.enrich_lines(latest_rows(src.person_rows(spark, data_dir)), dictionary(spark, data_dir))
+    typed = dedupe_lines(ld.loadable(ld.coerce_person_lines(lines, carry=geo.GEO_COLUMNS)))
     return typed.select("source_file", "line_no", *period_columns(), "ciudad", *columns, *geo.GEO_COLUMNS)
 
 
@@ -156,10 +156,9 @@ def geo_dictionary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _batch_persons(spark: SparkSession, data_dir: str, *typed: str) -> DataFrame:
     """Loaded persons with their period, area, harmonised batch fields and ``typed`` columns."""
-    lines = latest_lines(src.person_rows(spark, data_dir))
-    tagged = ld.coerce_person_lines(lines, keep_raw=BATCH_INPUTS)
-    return ld.loadable(tagged).select(
-        *period_columns(), *typed, *batch_field_columns(prefix="raw_"))
+    tagged = ld.coerce_person_lines(latest_rows(src.person_rows(spark, data_dir)), keep_raw=BATCH_INPUTS)
+    return dedupe_lines(ld.loadable(tagged).select(
+        *LINE_KEYS, *period_columns(), *typed, *batch_field_columns(prefix="raw_")))
 
 
 def batch_indicators_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +181,8 @@ def _report_lines(spark: SparkSession, data_dir: str, *extra: Column) -> DataFra
     """Latest-delivery lines of the batch report's input files with their file period."""
     rows = src.person_rows(spark, data_dir)
     files = indicator_input_files(rows)
-    lines = latest_lines(rows.join(files.select("source_file"), "source_file", "left_semi"))
-    return lines.select("source_file", *extra, *batch_field_columns()).join(files, "source_file")
+    lines = latest_rows(rows.join(files.select("source_file"), "source_file", "left_semi"))
+    return dedupe_lines(lines.select(*LINE_KEYS, *extra, *batch_field_columns())).join(files, "source_file")
 
 
 def indicators_national(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,3 +99,11 @@ def test_scaling_weights_changes_no_rate(raw):
     b = scaled.agg(*ind.view_measures()).first()
     for n in INDICATOR_NAMES:
         assert abs(a[n] - b[n]) < 1e-9, n
+
+
+def test_reports_shuffle_only_the_columns_they_need(spark, sf0001):
+    from lfsurvey.plans import persons
+    plan = persons.indicators_by_area(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    window = next(line for line in plan.splitlines() if "Window" in line)
+    below = plan[plan.index(window):].splitlines()[1]
+    assert "Project" in below and len(below.split(" AS ")) < 20 and "reject_reason" not in below
