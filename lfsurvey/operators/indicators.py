@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lfsurvey.functions import text as tx
 from lfsurvey.functions.measures import percent_or_zero, percent_rounded, weighted_total
+from lfsurvey.schemas import INDICATOR_NAMES
 
 # Default income-poverty lines (per-capita household income).
 POVERTY_LINE = 91.43
@@ -34,58 +35,52 @@ def _lit(v) -> Column:
 
 # ------------------------------------------------------------ dashboard profile
 
-def view_measures(weight: str = "fexp") -> list[Column]:
-    """The sixteen dashboard-profile rates over the typed person columns, in report order."""
-    w = F.col(weight)
-    c, a, sex = F.col("condact"), F.col("p03"), F.col("p02")
+def view_rates() -> dict[str, tuple[Column, Column]]:
+    """Numerator and denominator test of each dashboard-profile indicator that is a plain rate."""
+    c, a, p07 = F.col("condact"), F.col("p03"), F.col("p07")
     act, emp = c.between(1, 8), c.between(1, 6)
+    youth, young_adult, child = a.between(15, 24), a.between(18, 29), a.between(5, 14)
+    return {
+        "tpg": ((a >= 15) & act, a >= 15),
+        "tpb": (act, F.lit(True)),
+        "td": (c.isin(7, 8), act),
+        "empleo_total": (emp, act),
+        "formal": (F.col("secemp") == 1, emp),
+        "informal": (F.col("secemp") == 2, emp),
+        "adecuado": (c == 1, act),
+        "subempleo": (c.isin(2, 3), act),
+        "no_remunerado": (c == 5, act),
+        "otro_no_pleno": (c == 4, act),
+        "nini": (youth & ((p07 == 2) | p07.isNull()), youth),
+        "desempleo_juvenil": (young_adult & c.isin(7, 8), young_adult & act),
+        "trabajo_infantil": (child & (emp | (F.col("p24") > 0)), child),
+        "manufactura_empleo": (F.col("rama1") == 3, emp),
+    }
 
-    def W(p=None):
-        return weighted_total(w, p)
 
-    def R(n, d=None):
-        return percent_or_zero(W(n), W(d))
+def view_measures(weight: str = "fexp") -> list[Column]:
+    """The sixteen dashboard-profile measures over the typed person columns, in report order."""
+    w = F.col(weight)
+    c, sex = F.col("condact"), F.col("p02")
+    men, women, act = sex == 1, sex == 2, c.between(1, 8)
 
     def share_or_zero(n, d):
         # Rate of a subgroup whose empty numerator counts as 0; NULL when d is empty or 0.
-        return F.try_divide(F.lit(100.0) * F.coalesce(W(n), F.lit(0.0)), F.nullif(W(d), F.lit(0.0)))
+        return F.try_divide(F.lit(100.0) * F.coalesce(weighted_total(w, n), F.lit(0.0)), F.nullif(weighted_total(w, d), F.lit(0.0)))
 
-    men, women = sex == 1, sex == 2
     gap_adequate = F.coalesce(
         share_or_zero(men & (c == 1), men & act) - share_or_zero(women & (c == 1), women & act),
         F.lit(0.0))
 
-    earner = F.col("ingrl") > 0
-
     def mean_income(s):
-        return F.try_divide(W_x(s), F.nullif(W(s & earner), F.lit(0.0)))
-
-    def W_x(s):
-        return weighted_total(w * F.col("ingrl"), s & earner)
+        earners = s & (F.col("ingrl") > 0)
+        return F.try_divide(weighted_total(w * F.col("ingrl"), earners), F.nullif(weighted_total(w, earners), F.lit(0.0)))
 
     m, f = mean_income(men), mean_income(women)
     gap_pay = F.coalesce(F.try_divide(F.lit(100.0) * (m - f), F.nullif(m, F.lit(0.0))), F.lit(0.0))
-
-    youth, young_adult, child = a.between(15, 24), a.between(18, 29), a.between(5, 14)
-    p07 = F.col("p07")
-    return [
-        R((a >= 15) & act, a >= 15).alias("tpg"),
-        R(act).alias("tpb"),
-        R(c.isin(7, 8), act).alias("td"),
-        R(emp, act).alias("empleo_total"),
-        R(F.col("secemp") == 1, emp).alias("formal"),
-        R(F.col("secemp") == 2, emp).alias("informal"),
-        R(c == 1, act).alias("adecuado"),
-        R(c.isin(2, 3), act).alias("subempleo"),
-        R(c == 5, act).alias("no_remunerado"),
-        R(c == 4, act).alias("otro_no_pleno"),
-        gap_adequate.alias("brecha_adecuado_hm"),
-        gap_pay.alias("brecha_salarial_hm"),
-        R(youth & ((p07 == 2) | p07.isNull()), youth).alias("nini"),
-        R(young_adult & c.isin(7, 8), young_adult & act).alias("desempleo_juvenil"),
-        R(child & (emp | (F.col("p24") > 0)), child).alias("trabajo_infantil"),
-        R(F.col("rama1") == 3, emp).alias("manufactura_empleo"),
-    ]
+    measures = {name: percent_or_zero(weighted_total(w, n), weighted_total(w, d)) for name, (n, d) in view_rates().items()}
+    measures |= {"brecha_adecuado_hm": gap_adequate, "brecha_salarial_hm": gap_pay}
+    return [measures[name].alias(name) for name in INDICATOR_NAMES]
 
 
 VIEW_INPUTS = ("fexp", "condact", "p03", "p02", "secemp", "ingrl", "p07", "p24", "rama1")

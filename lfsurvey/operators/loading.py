@@ -217,6 +217,40 @@ def dwelling_rejects(rows: DataFrame) -> DataFrame:
         "source_file", "line_no", F.col(REJECT_REASON).alias("reason"))
 
 
+def dwelling_overflows(rows: DataFrame) -> DataFrame:
+    """Each integer cell that made a dwelling line be rejected: ``source_file``, ``line_no``, ``column_name`` and ``cell``."""
+    cells = ", ".join(f"struct('{c}' AS column_name, {_q(c)} AS cell)" for c, k in DWELLING_KINDS.items() if k in ("int", "bigint"))
+    whole = f"btrim(x.cell, {_WS_SQL})"
+    beyond = (f"filter(array({cells}), x -> {whole} RLIKE {_INT_SQL} AND CASE WHEN x.column_name IN "
+              f"({', '.join(map(_sql_str, S.DWELLING_BIGINT))}) THEN try_cast({whole} AS BIGINT) IS NULL ELSE try_cast({whole} AS INT) IS NULL END)")
+    tagged = coerce_dwelling_lines(latest_rows(rows).withColumn("beyond", F.expr(beyond)), carry=("beyond",))
+    lines = dedupe_lines(tagged.where(F.col(REJECT_REASON) == "integer_overflow").select(*LINE_KEYS, "beyond"))
+    return lines.select("source_file", "line_no", F.explode("beyond").alias("x")).select("source_file", "line_no", "x.*")
+
+
+# ---------------------------------------------------------------- sentinels
+
+SENTINEL = -404
+
+
+def load_person_table_with_sentinels(rows: DataFrame) -> DataFrame:
+    """The typed person table with -404 for every missing value, for stores that can't hold NULL.
+
+    Lines that lack nothing but their parish code are kept too, with '-404' as ``ciudad``.
+    """
+    missing = F.expr(_text_sql("ciudad")).isNull()
+    lines = latest_rows(rows).withColumn("missing", missing).withColumn("ciudad", F.when(missing, "0").otherwise(F.col("ciudad")))
+    typed = dedupe_lines(loadable(coerce_person_lines(lines, carry=("missing",))))
+    typed = typed.withColumn("ciudad", F.when(F.col("missing"), F.lit(str(SENTINEL))).otherwise(F.col("ciudad")))
+    return typed.select(*LINE_KEYS, *[F.coalesce(f.name, F.lit(SENTINEL).cast(f.dataType)).alias(f.name) for f in S.PERSON_SCHEMA])
+
+
+def without_sentinels(table: DataFrame) -> DataFrame:
+    """The typed person table again, for computing indicators: sentinels are NULL and lines without a parish code are gone."""
+    return table.where(F.col("ciudad") != str(SENTINEL)).select(
+        *LINE_KEYS, *[F.nullif(f.name, F.lit(SENTINEL).cast(f.dataType)).alias(f.name) for f in S.PERSON_SCHEMA])
+
+
 # ---------------------------------------------------------------- staged files
 
 STAGED = {"persona": (S.PERSON_COLUMNS, coerce_person_lines), "vivienda": (S.DWELLING_COLUMNS, coerce_dwelling_lines)}

@@ -278,6 +278,13 @@ def dwellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.load_dwelling_table(src.dwelling_rows(spark, data_dir))
 
 
+def dwelling_period_columns() -> list[Column]:
+    """Survey year and month of a dwelling row, NULL unless both parts of ``periodo`` are ASCII digits."""
+    y, m = F.substring("periodo", 1, 4), F.substring("periodo", 5, 2)
+    ok = y.rlike(r"^[0-9]+$") & m.rlike(r"^[0-9]+$")
+    return [F.when(ok, y.try_cast("int")).alias("anio"), F.when(ok, m.try_cast("int")).alias("periodo_num")]
+
+
 def weighted_households_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households (rows), distinct dwellings and expanded households per year, month and area.
 
@@ -286,11 +293,7 @@ def weighted_households_by_area(spark: SparkSession, data_dir: str) -> DataFrame
     The distinct dwelling count is planned as a grouping on (keys, dwelling
     id) first, so a large period is spread over many tasks.
     """
-    y, m = F.substring("periodo", 1, 4), F.substring("periodo", 5, 2)
-    ok = y.rlike(r"^[0-9]+$") & m.rlike(r"^[0-9]+$")
-    d = dwellings(spark, data_dir).select(
-        F.when(ok, y.try_cast("int")).alias("anio"), F.when(ok, m.try_cast("int")).alias("periodo_num"),
-        "area", "id_vivienda", "fexp")
+    d = dwellings(spark, data_dir).select(*dwelling_period_columns(), "area", "id_vivienda", "fexp")
     return d.groupBy("anio", "periodo_num", "area").agg(
         F.count(F.lit(1)).alias("households"),
         F.count_distinct("id_vivienda").alias("dwellings"),
