@@ -40,6 +40,7 @@ FREQUENCY_BUCKETS = 1 << 18
 DRAWS = 1 << 14
 PAIRS_AT_ONCE = 256
 COPY_BANDS, COPY_ROWS = 4, 3
+PARTS = 64
 
 
 @dataclass(frozen=True)
@@ -239,10 +240,13 @@ def _first_shingles(weights: ShingleWeights, texts_with: np.ndarray, threshold:
                 before = np.cumsum(weight) - weight
                 left = total[row] - (before - before[np.searchsorted(row, row)])
                 early = np.flatnonzero(left >= threshold * total[row])
+                part = textbytes.mix(shingle) % np.uint64(PARTS)
+                parts = np.bincount(row * PARTS + part.astype(np.int64), weight, n * PARTS).reshape(n, PARTS)[row[early]]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).take(pa.array(row[early] + first)) for c in ("id", "class")),
-                     pa.array(shingle[early].view(np.int64)), pa.array(left[early]), pa.array(total[row[early]])],
-                    ["id", "class", "shingle", "left", "total"])
+                     pa.array(shingle[early].view(np.int64)), pa.array(left[early]), pa.array(total[row[early]]),
+                     pa.ListArray.from_arrays(np.arange(0, parts.size + 1, PARTS, dtype=np.int32), pa.array(parts.reshape(-1)))],
+                    ["id", "class", "shingle", "left", "total", "parts"])
     return run
 
 
@@ -252,6 +256,8 @@ def pairs_across(texts: DataFrame, weights: ShingleWeights, threshold: float) ->
     Every pair with a similarity of at least ``threshold`` is among them.  Such
     texts share a weight of at least ``threshold / (1 + threshold)`` of both
     totals, and all of it lies at or after the first shingle that they share.
+    Nor can they share more than the smaller of their weights in each of ``PARTS``
+    parts of all shingles, which rules out most pairs that are only half alike.
     """
     texts_with = np.zeros(FREQUENCY_BUCKETS, np.int64)
     for bucket, n in _bucket_frequencies(texts).collect():
@@ -259,12 +265,14 @@ def pairs_across(texts: DataFrame, weights: ShingleWeights, threshold: float) ->
     threshold -= 1e-6  # sums of weights are rounded
     share = threshold / (1 + threshold)
     early = cut_lineage(texts.mapInArrow(_first_shingles(weights, texts_with, threshold),
-                                         "id long, class long, shingle long, left double, total double"))
+                                         "id long, class long, shingle long, left double, total double, parts array<double>"))
     light = early.where(F.col("left") >= 2 * share * F.col("total")).alias("x")
     heavy = early.alias("y")
+    common = F.aggregate(F.zip_with("x.parts", "y.parts", lambda a, b: F.least(a, b)), F.lit(0.0), lambda s, w: s + w)
     return light.join(heavy, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class"))
                       & (F.struct("x.total", "x.id") < F.struct("y.total", "y.id"))
-                      & (F.least("x.left", "y.left") >= share * (F.col("x.total") + F.col("y.total")))) \
+                      & (F.least("x.left", "y.left") >= share * (F.col("x.total") + F.col("y.total")))
+                      & (common >= share * (F.col("x.total") + F.col("y.total")))) \
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
