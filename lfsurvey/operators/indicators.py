@@ -17,6 +17,8 @@ partial aggregation before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,15 +60,18 @@ def view_rates() -> dict[str, tuple[Column, Column]]:
     }
 
 
-def view_measures(weight: str = "fexp") -> list[Column]:
-    """The sixteen dashboard-profile measures over the typed person columns, in report order."""
+def view_measures(weight: str = "fexp", total: Callable[[Column, Column], Column] = weighted_total) -> list[Column]:
+    """The sixteen dashboard-profile measures over the typed person columns, in report order.
+
+    ``total`` gives the sum of a value over the rows that pass a test.
+    """
     w = F.col(weight)
     c, sex = F.col("condact"), F.col("p02")
     men, women, act = sex == 1, sex == 2, c.between(1, 8)
 
     def share_or_zero(n, d):
         # Rate of a subgroup whose empty numerator counts as 0; NULL when d is empty or 0.
-        return F.try_divide(F.lit(100.0) * F.coalesce(weighted_total(w, n), F.lit(0.0)), F.nullif(weighted_total(w, d), F.lit(0.0)))
+        return F.try_divide(F.lit(100.0) * F.coalesce(total(w, n), F.lit(0.0)), F.nullif(total(w, d), F.lit(0.0)))
 
     gap_adequate = F.coalesce(
         share_or_zero(men & (c == 1), men & act) - share_or_zero(women & (c == 1), women & act),
@@ -74,15 +79,29 @@ def view_measures(weight: str = "fexp") -> list[Column]:
 
     def mean_income(s):
         earners = s & (F.col("ingrl") > 0)
-        return F.try_divide(weighted_total(w * F.col("ingrl"), earners), F.nullif(weighted_total(w, earners), F.lit(0.0)))
+        return F.try_divide(total(w * F.col("ingrl"), earners), F.nullif(total(w, earners), F.lit(0.0)))
 
     m, f = mean_income(men), mean_income(women)
     gap_pay = F.coalesce(F.try_divide(F.lit(100.0) * (m - f), F.nullif(m, F.lit(0.0))), F.lit(0.0))
-    measures = {name: percent_or_zero(weighted_total(w, n), weighted_total(w, d)) for name, (n, d) in view_rates().items()}
+    measures = {name: percent_or_zero(total(w, n), total(w, d)) for name, (n, d) in view_rates().items()}
     measures |= {"brecha_adecuado_hm": gap_adequate, "brecha_salarial_hm": gap_pay}
     return [measures[name].alias(name) for name in INDICATOR_NAMES]
 
 
+def view_totals_and_measures() -> tuple[list[Column], list[Column]]:
+    """The sums behind the dashboard-profile measures, and the measures as expressions of those sums' columns.
+
+    Sums of separate sets of persons can be added up before the measures are taken.
+    """
+    totals = []
+
+    def total(value: Column, test: Column) -> Column:
+        totals.append(weighted_total(value, test).alias(f"total_{len(totals)}"))
+        return F.col(f"total_{len(totals) - 1}")
+    measures = view_measures(total=total)
+    return totals, measures
+
+
 VIEW_INPUTS = ("fexp", "condact", "p03", "p02", "secemp", "ingrl", "p07", "p24", "rama1")
 
 

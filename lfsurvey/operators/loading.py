@@ -9,12 +9,15 @@ holds per file.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lfsurvey import schemas as S
 from lfsurvey.functions import text as tx
 from lfsurvey.operators.deliveries import LINE_KEYS, dedupe_lines, latest_rows
+from lfsurvey.sinks import cut_lineage
 from lfsurvey.sources.staged import cells_by_header
 
 REJECT_REASON = "reject_reason"
@@ -228,6 +231,40 @@ def dwelling_overflows(rows: DataFrame) -> DataFrame:
     return lines.select("source_file", "line_no", F.explode("beyond").alias("x")).select("source_file", "line_no", "x.*")
 
 
+# ---------------------------------------------------------------- lost values
+
+def lost_values(lines: DataFrame, kinds: dict[str, str], coerce: Callable[..., DataFrame]) -> DataFrame:
+    """Number cells of loadable lines that held a value but load as NULL, per file and column.
+
+    ``lines`` are latest-delivery lines, ``kinds`` and ``coerce`` those of their table.  Each line is
+    reduced to the numbers of its filled columns and to the cells it lost before anything is shuffled.
+    """
+    numbers = [c for c, k in kinds.items() if k in ("int", "bigint", "id", "double")]
+    tagged = coerce(lines.withColumn("cells", F.array(*map(F.col, numbers))), carry=("cells",))
+    each = ", ".join(f"struct({i} AS i, cells[{i}] AS cell, {_q(c)} IS NULL AS lost)" for i, c in enumerate(numbers))
+    filled = f"filter(array({each}), x -> x.cell IS NOT NULL AND btrim(x.cell, {_WS_SQL}) NOT IN ({_TOKENS_SQL}))"
+    kept = loadable(tagged).selectExpr(*LINE_KEYS, f"{filled} AS filled") \
+        .selectExpr(*LINE_KEYS, "filled.i AS filled", "filter(filled, x -> x.lost) AS lost")
+    kept = cut_lineage(dedupe_lines(kept))
+    held = kept.select("source_file", F.explode("filled").alias("i")).groupBy("source_file", "i").agg(F.count("*").alias("n_filled"))
+    lost = kept.select("source_file", "line_no", F.explode("lost").alias("x")).groupBy("source_file", "x.i") \
+        .agg(F.count("*").alias("n_lost"), F.min(F.struct("line_no", "x.cell")).alias("first"))
+    names = F.array(*map(F.lit, numbers))
+    return lost.join(held, ["source_file", "i"]).select(
+        "source_file", F.get(names, "i").alias("column_name"), "n_filled", "n_lost", (100 * F.col("n_lost") / F.col("n_filled")).alias("lost_pct"),
+        F.col("first.line_no").alias("first_line"), F.col("first.cell").alias("first_value"))
+
+
+def lost_person_values(rows: DataFrame) -> DataFrame:
+    """Values of person files that are lost on loading (see :func:`lost_values`)."""
+    return lost_values(latest_rows(rows), PERSON_KINDS, coerce_person_lines)
+
+
+def lost_dwelling_values(rows: DataFrame) -> DataFrame:
+    """Values of dwelling files that are lost on loading (see :func:`lost_values`)."""
+    return lost_values(latest_rows(rows), DWELLING_KINDS, coerce_dwelling_lines)
+
+
 # ---------------------------------------------------------------- sentinels
 
 SENTINEL = -404

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,26 +107,23 @@ def declare_tables(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                    database: str = "indicadores") -> DataFrame:
     """Declare the six stored tables and fill them from the raw tables in one batch load.
 
-    Returns one row per table with its column count and stored row count.
+    Each call writes to new folders and then points the tables there, so what they held before is
+    replaced as a whole.  Returns one row per table with its column count and stored row count.
     """
-    store = _out(spark, out_dir, "warehouse")
+    store = sinks.work_dir(spark, "warehouse") if out_dir is None else os.path.join(out_dir, f"load-{uuid.uuid4().hex[:12]}")
     names = sinks.declare_tables(spark, store, database)
-    persons = ld.load_person_table(src.person_rows(spark, data_dir))
-    dwellings = ld.load_dwelling_table(src.dwelling_rows(spark, data_dir))
-    sinks.write_fact_table(persons, os.path.join(store, sinks.PERSON_TABLE))
-    sinks.write_fact_table(dwellings, os.path.join(store, sinks.DWELLING_TABLE))
-    pp.dictionary(spark, data_dir).write.mode("overwrite").parquet(os.path.join(store, sinks.DICTIONARY_TABLE))
-    keys = ["anio", "periodo_num", "area"]
-    sinks.store_indicators(pp.indicators_by_area(spark, data_dir), os.path.join(store, sinks.BY_AREA_TABLE),
-                           S.INDICATOR_NAMES, keys)
-    sinks.store_indicators(pp.indicators_by_parish(spark, data_dir), os.path.join(store, sinks.BY_PARISH_TABLE),
-                           S.INDICATOR_NAMES, ["geo_code", *keys])
-    sinks.store_indicators(pp.poverty_by_area(spark, data_dir), os.path.join(store, sinks.POVERTY_TABLE),
-                           S.POVERTY_NAMES, keys)
-    for name in names:
-        spark.sql(f"REFRESH TABLE {name}")
-        if sinks.TABLE_PARTITIONS[name.split(".")[-1]]:
-            spark.sql(f"MSCK REPAIR TABLE {name}")
+    area, line = ["anio", "periodo_num", "area"], ["periodo", "source_file", "line_no"]
+    filled = {
+        sinks.PERSON_TABLE: (pp.persons(spark, data_dir), line),
+        sinks.DWELLING_TABLE: (pp.dwellings(spark, data_dir), line),
+        sinks.DICTIONARY_TABLE: (pp.dictionary(spark, data_dir), list(geo.CODE_COLUMNS)),
+        sinks.BY_AREA_TABLE: (pp.indicators_by_area(spark, data_dir), area),
+        sinks.BY_PARISH_TABLE: (pp.indicators_by_parish(spark, data_dir), [*area, "geo_code"]),
+        sinks.POVERTY_TABLE: (pp.poverty_by_area(spark, data_dir), area),
+    }
+    for table, (rows, keys) in filled.items():
+        # sorting by range looks at its input twice, so that is saved first
+        sinks.replace_table(sinks.cut_lineage(rows), f"{database}.{table}", os.path.join(store, f"{table}-rows"), keys)
     counts = None
     for name in names:
         t = spark.table(name)

@@ -103,17 +103,26 @@ def declare_tables(spark: SparkSession, store_dir: str, database: str = "indicad
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = []
     for table in TABLE_PARTITIONS:
-        schema = stored_schema(table)
-        parts = TABLE_PARTITIONS[table]
-        data = [f for f in schema.fields if f.name not in parts] + [f for f in schema.fields if f.name in parts]
-        part_sql = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
         loc = os.path.join(store_dir, table)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({_ddl(T.StructType(data))}) "
-                  f"USING parquet{part_sql} LOCATION '{loc}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({_ddl(stored_schema(table))}) "
+                  f"USING parquet LOCATION '{loc}'")
         names.append(f"{database}.{table}")
     return names
 
 
+def replace_table(df: DataFrame, name: str, folder: str, keys: list[str]) -> None:
+    """Write ``df`` to the new ``folder``, clustered by ``keys``, and let the declared table ``name`` point there.
+
+    Readers see the old rows until all new ones are stored; the old files stay.  As each file holds a
+    narrow range of keys, a filter on the first of them skips most files.
+    """
+    schema = df.sparkSession.table(name).schema
+    df.select(*[F.col(f.name).cast(f.dataType) for f in schema]).repartitionByRange(*keys).sortWithinPartitions(*keys) \
+        .write.parquet(folder)
+    df.sparkSession.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    df.sparkSession.catalog.refreshTable(name)
+
+
 def write_partitions(df: DataFrame, path: str, partitions: tuple[str, ...], fmt: str = "parquet",
                      options: dict | None = None) -> None:
     """Overwrite only the partitions ``df`` holds rows for (or the whole folder when unpartitioned)."""
