@@ -14,6 +14,7 @@ in a row is found too.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -160,23 +161,37 @@ def _find(index: PassageIndex):
     return run
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, block: int = 2_000) -> DataFrame:
+def _blocks(items: DataFrame, characters: int) -> Iterator[list[tuple[int, list[str]]]]:
+    """``items`` by id, in blocks whose texts have at most ``characters`` characters together; a longer item is a block of its own."""
+    block, size = [], 0
+    for item, texts in items.orderBy("item_id").toLocalIterator():
+        length = sum(map(len, texts))
+        if block and size + length > characters:
+            yield block
+            block, size = [], 0
+        block.append((item, texts))
+        size += length
+    if block:
+        yield block
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, block: int = 500_000) -> DataFrame:
     """``doc_id``, ``item_id``, ``passages``, ``edits`` and ``last_end`` of every benchmark item found in a text.
 
     A passage is found where the text differs from it by at most ``EDIT_SHARE`` of its
     characters; case and the kind of white space don't count.  ``edits`` is the smallest
     number, ``last_end`` the end of the last passage found (code points).  Items shorter than ``SHORTEST``
     characters say too little to prove a leak and are ignored, as are null texts.
-    The benchmark is held in blocks of ``block`` items, each of which passes over the texts once.
+    The benchmark is held in blocks of ``block`` characters (about 100 MB when indexed), each of which
+    passes over the texts once.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.length("text") >= SHORTEST)
     items = benchmark.where("item_id is not null and text is not null") \
         .groupBy(F.col("item_id").cast("long").alias("item_id")).agg(F.collect_set("text").alias("texts"))
     schema = "doc_id long, item_id long, end long, edits long"
-    hits, after = texts.sparkSession.createDataFrame([], schema), -(1 << 63)
-    while rows := items.where(F.col("item_id") > after).orderBy("item_id").limit(block).collect():
-        index, after = PassageIndex.build([tuple(r) for r in rows]), rows[-1].item_id
-        if index is not None:
+    hits = texts.sparkSession.createDataFrame([], schema)
+    for items_together in _blocks(items, block):
+        if index := PassageIndex.build(items_together):
             hits = hits.union(texts.mapInArrow(_find(index), schema))
     return hits.groupBy("doc_id", "item_id").agg(F.countDistinct("end").alias("passages"), F.min("edits").alias("edits"),
                                                  F.max("end").alias("last_end"))

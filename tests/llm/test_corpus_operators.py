@@ -285,6 +285,15 @@ def test_every_excerpt_of_109_characters_is_found(spark):
     assert contamination.find_leaks(docs_of(spark, texts), benchmark).count() == len(texts)
 
 
+def test_small_benchmark_blocks_find_the_same_leaks(spark):
+    items = [(i, " ".join(f"item{i}word{j}" for j in range(5 + i))) for i in range(12)]
+    docs = docs_of(spark, [f"some words before {text} and after" for _, text in items])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(map(tuple, contamination.find_leaks(docs, benchmark).collect()))
+    assert len({item for _, item, *_ in whole}) == 12
+    assert sorted(map(tuple, contamination.find_leaks(docs, benchmark, block=300).collect())) == whole
+
+
 # ---------------------------------------------------------------- shards
 
 def test_shards_are_even_and_gapless_with_a_hot_text(spark):
