@@ -8,6 +8,8 @@ secret may lie partly outside them; base64, also over several lines, and compres
 data inside it make a layer of their own.  A layer already seen at its place isn't
 opened again, so layers that decode to each other end.  What is found in a layer is
 reported at its place in the text, where an encoded part counts as a whole.
+Compressed data of more than 16 MB are searched in parts that overlap by 4 MB; only a
+secret or an encoded part longer than that may be seen in pieces.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +37,7 @@ PERCENT = re.compile(r"(?:[A-Za-z0-9._~+/=:-]|%[0-9A-Fa-f]{2})*%[0-9A-Fa-f]{2}(?
 ESCAPES = re.compile(r"(?:[A-Za-z0-9._~+/=:-]*\\u[0-9a-fA-F]{4})+[A-Za-z0-9._~+/=:-]*")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
 LINE = re.compile(r"[^ \t\r\n]+")
+WINDOW, OVERLAP = 1 << 24, 1 << 22  # bytes
 COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 
 
@@ -47,17 +51,26 @@ def scan(text: str) -> Iterator[tuple[int, int, str]]:
             yield m.start(), m.end(), kind
 
 
-def _inflated(data: bytes) -> bytes:
-    """What the compressed streams at the start of ``data`` hold, as far as they are whole."""
-    out = b""
-    while data.startswith(COMPRESSED):
+def _opened(data: bytes) -> Iterator[bytes]:
+    """What the compressed streams at the start of ``data`` hold, or ``data`` itself where none can be read.
+
+    More than ``WINDOW`` bytes come in parts that share ``OVERLAP`` bytes, so a short text
+    that unpacks to gigabytes costs time but not memory.
+    """
+    rest, held, new, opened = data, b"", False, False
+    while rest.startswith(COMPRESSED):
         stream = zlib.decompressobj(wbits=47)
         try:
-            out += stream.decompress(data)
+            while part := stream.decompress(rest, WINDOW - len(held)):
+                held, rest, new, opened = held + part, stream.unconsumed_tail, True, True
+                if len(held) == WINDOW:
+                    yield held
+                    held, new = held[-OVERLAP:], False
         except zlib.error:
             break
-        data = stream.unused_data
-    return out
+        rest = stream.unused_data
+    if new or not opened:
+        yield held or data
 
 
 @dataclass(frozen=True)
@@ -148,7 +161,8 @@ def _base64_layers(text: str) -> Iterator[tuple[int, int, str]]:
             except binascii.Error:
                 continue
             # whatever isn't text stays in: secrets are ASCII and stand out from it
-            yield start, end, (_inflated(data) or data).decode(errors="replace")
+            for part in _opened(data):
+                yield start, end, part.decode(errors="replace")
 
 
 def layers(layer: Layer) -> Iterator[Layer]:
@@ -167,15 +181,17 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int,
     """Open secrets of ``text`` and those found only after decoding, each as sorted (start, end, kind)."""
     openly = sorted(scan(text), key=lambda s: (s[0], KINDS.index(s[2])))
     hidden, seen = set(), set()
-    work = list(layers(Layer(text, [0], [(0, None)])))
-    while work:
-        layer = work.pop()
-        known = (*layer.place(0, len(layer.text)), layer.text)
-        if known in seen:
+    work = [layers(Layer(text, [0], [(0, None)]))]
+    while work:  # deepest first, so that only one layer of each depth is held
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
             continue
-        seen.add(known)
-        hidden.update(layer.found())
-        work.extend(layers(layer))
+        known = (*layer.place(0, len(layer.text)), sha256(layer.text.encode(errors="surrogatepass")).digest())
+        if known not in seen:
+            seen.add(known)
+            hidden.update(layer.found())
+            work.append(layers(layer))
     return openly, sorted(hidden - set(openly), key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
