@@ -15,7 +15,7 @@ combination of votes and features occurs, a table whose size has a fixed bound.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -48,27 +48,59 @@ NEAR = {"email": "mail|contact|write|reach", "ip": "ip|host|server|login|address
 ELSEWHERE = "version|order|invoice|isbn|total|serial|release"
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _totals_before(numbers: Column) -> Column:
+    """For each number the sum of those before it.
+
+    Each step of a running sum copies the array so far.  Blocks as long as there are
+    blocks keep those copies short.
+    """
+    def running(part: Column, first: Column) -> Column:
+        return F.aggregate(part, F.array(first), lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
+
+    def by_block(width: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(numbers) / width).cast("int")),
+                             lambda i: F.slice(numbers, i * width + 1, width))
+        return _bind(blocks, lambda parts: F.flatten(F.zip_with(
+            parts, F.slice(running(F.transform(parts, lambda p: F.aggregate(p, F.lit(0), lambda s, n: s + n)), F.lit(0)), 1, F.size(parts)),
+            lambda part, first: F.slice(running(part, first), 1, F.size(part)))))
+
+    return _bind(F.ceil(F.sqrt(F.size(numbers) + 1)).cast("int"), by_block)
+
+
 def _matches(text: Column, kind: str, strict: bool) -> Column:
     """Matches of a pattern in order: kind, start and end (code points), value, and the text around."""
     pattern = (STRICT if strict else LOOSE)[kind]
-    hits = F.regexp_extract_all(text, F.lit(pattern), 0)
-    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(hits))
-    none = F.array().cast("array<struct<start:int,value:string>>")
-    walked = F.aggregate(
-        F.zip_with(gaps, hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("value"))),
-        F.struct(F.lit(0).alias("at"), none.alias("found")),
-        lambda s, m: F.struct(
-            (s["at"] + m["gap"] + F.length(m["value"])).alias("at"),
-            F.concat(s["found"], F.array(F.struct((s["at"] + m["gap"]).alias("start"), m["value"].alias("value"))))
-            .alias("found")))["found"]
-    spans = F.transform(walked, lambda m: F.struct(
-        F.lit(KINDS.index(kind)).alias("rank"), m["start"].alias("start"),
-        (m["start"] + F.length(m["value"])).alias("end"), m["value"].alias("value"), F.lit(strict).alias("strict"),
-        F.lower(F.concat_ws(" ", F.substring(text, F.greatest(m["start"] - 29, F.lit(1)), F.least(m["start"], F.lit(30))),
-                            F.substring(text, m["start"] + F.length(m["value"]) + 1, F.lit(30)))).alias("around")))
+
+    def spans(m: Column) -> Column:
+        hits, gaps = m["hits"], m["gaps"]
+        # gap, match, gap, match, ..., gap; a match has 4 characters or more, so 16 pieces on each side hold 30
+        pieces = F.concat(F.flatten(F.zip_with(F.slice(gaps, 1, F.size(hits)), hits, lambda gap, hit: F.array(gap, hit))),
+                          F.slice(gaps, F.size(hits) + 1, 1))
+        lengths = F.zip_with(F.slice(gaps, 1, F.size(hits)), hits, lambda gap, hit: F.length(gap) + F.length(hit))
+        return _bind(F.struct(hits.alias("hits"), gaps.alias("gaps"), _bind(lengths, _totals_before).alias("before"),
+                              F.transform(pieces, lambda p: F.substring(p, 1, 30)).alias("heads"),
+                              F.transform(pieces, lambda p: F.right(p, F.lit(30))).alias("tails")),
+                     lambda w: F.transform(w["hits"], lambda hit, i: _span(w, hit, i)))
+
+    def _span(w: Column, hit: Column, i: Column) -> Column:
+        start = F.get(w["before"], i) + F.length(F.get(w["gaps"], i))
+        first = F.greatest(2 * i - 14, F.lit(1))
+        left = F.array_join(F.slice(w["tails"], first, 2 * i + 2 - first), "")
+        right = F.array_join(F.slice(w["heads"], 2 * i + 3, 16), "")
+        return F.struct(F.lit(KINDS.index(kind)).alias("rank"), start.alias("start"), (start + F.length(hit)).alias("end"),
+                        hit.alias("value"), F.lit(strict).alias("strict"),
+                        F.lower(F.concat_ws(" ", F.right(left, F.lit(30)), F.substring(right, 1, 30))).alias("around"))
+
+    found = _bind(F.regexp_extract_all(text, F.lit(pattern), 0), lambda hits: F.when(F.size(hits) > 0, _bind(
+        F.struct(hits.alias("hits"), F.split(text, pattern, -1).alias("gaps")), spans)))
     empty = F.array().cast("array<struct<rank:int,start:int,end:int,value:string,strict:boolean,around:string>>")
     need = NEEDS.get((kind, strict))
-    return F.when(text.contains(need) if need else F.length(text) >= 7, spans).otherwise(empty)
+    return F.coalesce(F.when(text.contains(need) if need else F.length(text) >= 7, found), empty)
 
 
 def _digits(value: Column) -> Column:

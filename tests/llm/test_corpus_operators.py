@@ -3,6 +3,7 @@
 import base64
 import gzip
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -227,6 +228,56 @@ def test_votes_of_reliable_labelers_win():
     assert belief[1, 1, -1] > 0.8 and belief[-1, -1, 1] < 0.2
 
 
+def plain_personal_data(text):
+    """Matches of the plain patterns, by kind and start, in ordinary Python."""
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+    for kind, pattern in patterns.items():
+        for m in re.finditer(pattern, text):
+            digits = [int(d) for d in re.findall("[0-9]", m[0])]
+            doubled = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+            if {"email": True, "ip": kind == "ip" and max(map(int, m[0].split("."))) <= 255,
+                    "card": 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]:
+                yield kind, m.start(), m.end()
+
+
+def test_personal_data_matches_plain_python(spark):
+    # all of this is made up
+    bits = ["10.2.3.4", "300.1.1.1", "a@b.c", "x.y@example.com", "+1 (555) 123-4567", "4111 1111 1111 1111", "4111-1111", "\u00e9\U0001f600",
+            " ", " ", "\n", "call", "+1", "..", "@", "1234567", "word " * 9]
+    rng = random.Random(31)
+    texts = ["".join(rng.choice(bits) for _ in range(rng.randrange(60))) for _ in range(300)] \
+        + [" ".join(f"\u00fc 10.0.{i // 250}.{i % 250}" for i in range(20_000)), None, ""]
+    found = pii.find_personal_data(docs_of(spark, texts)).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        assert [tuple(s) for s in r.base] == list(plain_personal_data(texts[r.doc_id] or ""))
+
+
+def test_proposed_spans_keep_clear_of_matches(spark):
+    # made up: many addresses in full, and one in words
+    texts = [f"please mail ann{i}@example.com today" for i in range(50)] + ["please mail bob (at) example (dot) com today"]
+    found = {r.doc_id: r for r in pii.find_personal_data(docs_of(spark, texts)).collect()}
+    assert [tuple(s) for s in found[50].added] == [("email", 12, 38)] and not found[50].base
+    assert not any(found[i].added for i in range(50))
+
+
+def test_secrets_in_data_that_unpack_to_much_more(monkeypatch):
+    secret = b" password = abcdefghijklmnop "  # made up
+    inner = base64.b64encode(gzip.compress(b"see" + secret))
+    monkeypatch.setattr(secrets, "WINDOW", 1000)
+    monkeypatch.setattr(secrets, "OVERLAP", 200)
+    for before in range(700, 2700, 37):
+        for hidden in (secret, b" " + inner + b" "):
+            text = base64.b64encode(gzip.compress(b"." * before + hidden + b"." * 1500)).decode()
+            assert (0, len(text), "assign") in secrets.find_secrets(text)[1]
+        assert secrets.find_secrets(base64.b64encode(gzip.compress(b"." * before)).decode()) == ([], [])
+    joined = b"".join(gzip.compress(b"." * n) for n in (0, 900, 100, 1000)) + gzip.compress(secret)
+    assert b"".join(secrets._opened(joined)).endswith(secret)
+    damaged = gzip.compress(secret)[:10] + b"\xff" * 9  # no such kind of block
+    assert list(secrets._opened(damaged)) == [damaged]
+
+
 def test_secrets_under_layers():
     secret = 'password = "abcdefghijklmnop"'  # made up
     packed = base64.b64encode(gzip.compress(secret.encode())).decode()
