@@ -73,6 +73,20 @@ def _opened(data: bytes) -> Iterator[bytes]:
         yield held or data
 
 
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """What ``data`` hold when all layers of compression are gone; data that unpack to themselves stay packed."""
+    known, work = set(), [iter([data])]
+    while work:
+        part = next(work[-1], None)
+        if part is None:
+            work.pop()
+        elif part.startswith(COMPRESSED) and (mark := sha256(part).digest()) not in known:
+            known.add(mark)
+            work.append(_opened(part))
+        else:
+            yield part
+
+
 @dataclass(frozen=True)
 class Layer:
     """A decoded text and where its pieces stand in the original.
@@ -161,7 +175,7 @@ def _base64_layers(text: str) -> Iterator[tuple[int, int, str]]:
             except binascii.Error:
                 continue
             # whatever isn't text stays in: secrets are ASCII and stand out from it
-            for part in _opened(data):
+            for part in _unpacked(data):
                 yield start, end, part.decode(errors="replace")
 
 

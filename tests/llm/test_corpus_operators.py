@@ -4,6 +4,7 @@ import base64
 import gzip
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -275,7 +276,11 @@ def test_secrets_in_data_that_unpack_to_much_more(monkeypatch):
     joined = b"".join(gzip.compress(b"." * n) for n in (0, 900, 100, 1000)) + gzip.compress(secret)
     assert b"".join(secrets._opened(joined)).endswith(secret)
     damaged = gzip.compress(secret)[:10] + b"\xff" * 9  # no such kind of block
-    assert list(secrets._opened(damaged)) == [damaged]
+    assert list(secrets._unpacked(damaged)) == [damaged]
+    packed = secret
+    for pack in (gzip.compress, zlib.compress, gzip.compress, zlib.compress):
+        packed = pack(packed)
+    assert list(secrets._unpacked(packed)) == [secret]
 
 
 def test_secrets_under_layers():
