@@ -51,11 +51,17 @@ def reconcile_households(persons: DataFrame, dwellings: DataFrame) -> DataFrame:
 def poverty_by_answer(persons: DataFrame, dwellings: DataFrame) -> DataFrame:
     """Poverty rates of the people behind each answer to each housing question, per year and month.
 
-    Of several dwelling rows of a household in a period the first by file and line counts.
+    Of several dwelling rows of a household in a period the first by file and line counts.  Members of a
+    household with the same income are one row with their number and total weight before answers become
+    rows.  Both sides grow with the survey, so neither is broadcast, however small the planner takes it to be.
     """
-    homes = dwellings.where("id_hogar is not null").select("periodo", "id_hogar", "source_file", "line_no", answers().alias("answers")) \
-        .groupBy("periodo", "id_hogar").agg(F.min(F.struct("source_file", "line_no", "answers"))["answers"].alias("answers"))
-    housed = persons.select("periodo", "id_hogar", "anio", "periodo_num", "fexp", "ingpc").join(homes, ["periodo", "id_hogar"])
-    return housed.select("anio", "periodo_num", "fexp", "ingpc", F.explode("answers").alias("a")) \
-        .groupBy("anio", "periodo_num", "a.question", "a.answer") \
-        .agg(F.count("*").alias("persons"), F.sum("fexp").alias("population"), *poverty_measures())
+    first = F.min(F.struct("source_file", "line_no", F.array(*QUESTIONS).alias("answers")))
+    homes = dwellings.where("id_hogar is not null").groupBy("periodo", "id_hogar").agg(first["answers"].alias("answers"))
+    members = persons.where("id_hogar is not null").groupBy("periodo", "id_hogar", "anio", "periodo_num", "ingpc") \
+        .agg(F.count("*").alias("persons"), F.sum("fexp").alias("fexp"))
+    answered = members.join(homes.hint("merge"), ["periodo", "id_hogar"]) \
+        .select("anio", "periodo_num", "persons", "fexp", "ingpc", F.posexplode("answers").alias("i", "answer")).where("answer is not null")
+    rates = answered.groupBy("anio", "periodo_num", "i", "answer") \
+        .agg(F.sum("persons").alias("persons"), F.sum("fexp").alias("population"), *poverty_measures())
+    question = F.get(F.array(*map(F.lit, QUESTIONS)), "i").alias("question")
+    return rates.select("anio", "periodo_num", question, *rates.columns[3:])

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -12,6 +13,7 @@ from lfsurvey import schemas as S
 from lfsurvey.operators import geography as geo
 from lfsurvey.operators import housing, panel, precision
 from lfsurvey.operators import loading as ld
+from lfsurvey.plans.persons import by_period
 
 T0 = dt.datetime(2024, 5, 1)
 PERSON = "source_file string, line_no int, id_persona bigint, periodo string, anio int, periodo_num int, area int, estrato int, " \
@@ -123,6 +125,16 @@ def test_households_reconcile_and_carry_poverty(spark):
     assert poor == {(2024, 3, "vi01", 1, 2, 2.0, 50.0, 50.0), (2024, 3, "vi02", 4, 2, 2.0, 50.0, 50.0)}
 
 
+def test_answers_of_dwellings_are_never_broadcast(spark, capfd):
+    lines = raw(spark, S.DWELLING_COLUMNS, [dict(periodo="202403", id_hogar="1", vi01="1")])
+    people = raw(spark, S.PERSON_COLUMNS, [dict(periodo="202403", id_hogar="1", ciudad="10150", fexp=w, ingpc="60") for w in ("1", "3")])
+    found = housing.poverty_by_answer(by_period(ld.load_person_table(people)), ld.load_dwelling_table(lines))
+    found.explain()
+    joins = re.findall(r"(\w+Join) \[periodo", capfd.readouterr().out)
+    assert joins == ["SortMergeJoin"]
+    assert [tuple(r) for r in found.collect()] == [(2024, 3, "vi01", 1, 2, 4.0, 100.0, 0.0)]
+
+
 def raw(spark, columns, rows):
     """Raw lines with text cells, NULL where a row names no value."""
     schema = "source_file string, file_modified timestamp, line_no int, " + ", ".join(f"{c} string" for c in columns)
