@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lfsurvey.functions import text as tx
 from lfsurvey.operators import loading as ld
-from lfsurvey.operators.deliveries import dedupe_lines
 
 DAY_SECONDS = 86400
 
@@ -62,25 +59,35 @@ def late_deliveries(person_raw: DataFrame, dwelling_raw: DataFrame, lag_days: in
         F.floor(F.col("_us") / F.lit(DAY_SECONDS * 1_000_000)).cast("int").alias("days_late"))
 
 
+def _digest(cells: list[str]) -> list[Column]:
+    """Two numbers, 120 bits in all, that differ if any of the text ``cells`` does; NULL and empty text are different."""
+    each = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in cells]
+    digits = F.sha2(F.concat(*each), 256)
+    return [F.conv(F.substring(digits, at, 15), 16, 10).cast("long") for at in (1, 16)]
+
+
 def _versions(rows: DataFrame, dataset: str, cells: list[str]) -> DataFrame:
-    """Delivery history of each file of one dataset, with the lines its latest delivery changed."""
-    deliveries = rows.select("source_file", "file_modified").distinct()
-    order = Window.partitionBy("source_file").orderBy(F.col("file_modified").desc())
-    ranked = deliveries.select("*", F.row_number().over(order).alias("_rank"))
-    summary = deliveries.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("deliveries"), F.min("file_modified").alias("first_landed"),
-        F.max("file_modified").alias("latest_landed"))
-    lines = dedupe_lines(rows)
-    latest = lines.join(ranked.filter("_rank = 1").drop("_rank"), ["source_file", "file_modified"], "left_semi")
-    prev = lines.join(ranked.filter("_rank = 2").drop("_rank"), ["source_file", "file_modified"], "left_semi")
-    prev = prev.select("source_file", "line_no", F.lit(True).alias("_seen"),
-                       *[F.col(c).alias(f"_p_{c}") for c in cells])
-    cmp = latest.join(prev, ["source_file", "line_no"], "left")
-    differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in cells])
-    changed = cmp.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("_seen").isNull() | differs).alias("_changed"))
-    return summary.join(changed, "source_file").select(
+    """Delivery history of each file of one dataset, with the lines its latest delivery changed.
+
+    Only line numbers are shuffled, with a digest of the cells where a file has an earlier delivery to compare.
+    """
+    newest = Window.partitionBy("source_file").orderBy(F.col("file_modified").desc())
+    whole = Window.partitionBy("source_file")
+    files = rows.select("source_file", "file_modified").distinct().select(
+        "source_file", F.count("*").over(whole).alias("deliveries"), F.min("file_modified").over(whole).alias("first_landed"),
+        F.col("file_modified").alias("latest_landed"), F.lead("file_modified").over(newest).alias("previous"),
+        F.row_number().over(newest).alias("_rank")).where("_rank = 1").drop("_rank")
+    latest = F.col("file_modified") == F.col("latest_landed")
+    digest = [F.when(F.col("previous").isNotNull(), d) for d in _digest(cells)]
+    lines = rows.join(F.broadcast(files.select("source_file", "latest_landed", "previous")), "source_file") \
+        .where(latest | (F.col("file_modified") == F.col("previous"))) \
+        .select("source_file", "line_no", latest.alias("latest"), digest[0].alias("a"), digest[1].alias("b"))
+    sides = [F.max(F.when(side, F.col(c))).alias(f"{name}_{c}") for name, side in (("new", F.col("latest")), ("old", ~F.col("latest")))
+             for c in ("a", "b")]
+    same = (F.col("new_a") == F.col("old_a")) & (F.col("new_b") == F.col("old_b"))
+    changed = lines.groupBy("source_file", "line_no").agg(F.max("latest").alias("latest"), *sides).where("latest") \
+        .groupBy("source_file").agg(F.count("*").alias("lines"), F.count_if(~F.coalesce(same, F.lit(False))).alias("_changed"))
+    return files.join(changed, "source_file").select(
         F.lit(dataset).alias("dataset"), "source_file", "deliveries", "first_landed", "latest_landed",
         "lines", F.when(F.col("deliveries") > 1, F.col("_changed")).alias("changed_lines"))
 

@@ -3,12 +3,13 @@
 import datetime as dt
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from lfsurvey import schemas as S
-from lfsurvey.operators import imputation, indicators, inequality, revisions
+from lfsurvey.operators import imputation, indicators, inequality, ledger, revisions
 from lfsurvey.operators import loading as ld
 from lfsurvey.operators.deliveries import dedupe_lines
 from lfsurvey.plans import jobs, persons
@@ -167,3 +168,21 @@ def test_declared_tables_hold_the_last_load_by_period(spark, sf0001, tmp_path):
     by_file = spark.table("declared.enemdu_persona").groupBy(F.input_file_name().alias("file")) \
         .agg(F.min("periodo").alias("low"), F.max("periodo").alias("high")).orderBy("low", "high").collect()
     assert all(a.high <= b.low for a, b in zip(by_file, by_file[1:]))
+
+
+def _shuffled_columns(capfd, table):
+    """The number of columns that each shuffle of the plan moves."""
+    table.explain("formatted")
+    return [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", capfd.readouterr().out)]
+
+
+def test_file_versions_compare_lines_without_shuffling_cells(spark, capfd):
+    T1 = T0 + dt.timedelta(days=1)
+    cells = [("a", T0, 0, "1", None), ("a", T0, 1, "1", "2"), ("a", T0, 2, "12", "3"), ("a", T0, 3, "5", "5"), ("a", T0, 9, "5", "5"),
+             ("a", T1, 0, "1", ""), ("a", T1, 1, "1", "2"), ("a", T1, 2, "1", "23"), ("a", T1, 3, "5", "5"), ("a", T1, 3, "5", "5"),
+             ("a", T1, 4, None, None), ("b", T0, 0, "1", "1")]
+    rows = [dict(file=f, when=w, line=n, p02=x, p03=y) for f, w, n, x, y in cells]
+    persons_, homes = raw(spark, S.PERSON_COLUMNS, rows), raw(spark, S.DWELLING_COLUMNS, [])
+    found = ledger.latest_file_versions(persons_, homes)
+    assert max(_shuffled_columns(capfd, found)) < 12
+    assert {tuple(r)[1:3] + tuple(r)[5:] for r in found.collect()} == {("a", 2, 5, 3), ("b", 1, 1, None)}
