@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from lfsurvey import schemas as S
+from lfsurvey.functions.text import parse_integer
 from lfsurvey.operators import imputation, indicators, inequality, ledger, revisions
 from lfsurvey.operators import loading as ld
 from lfsurvey.operators.deliveries import dedupe_lines
@@ -186,3 +187,12 @@ def test_file_versions_compare_lines_without_shuffling_cells(spark, capfd):
     found = ledger.latest_file_versions(persons_, homes)
     assert max(_shuffled_columns(capfd, found)) < 12
     assert {tuple(r)[1:3] + tuple(r)[5:] for r in found.collect()} == {("a", 2, 5, 3), ("b", 1, 1, None)}
+
+
+def test_integers_are_the_same_with_and_without_trimming(spark):
+    texts = [None, "", " ", "5", "-5", "05", "+5", "--5", "-", "5.0", "5.", ".5", "/5", " 5", "5\t", "5\xa0", "\x005", "5\x00", "5\x7f", "5 5", "1e3",
+             "NA", "2147483647", "2147483648", "-2147483648", " 2147483648 ", "\u0665"]
+    rows = spark.createDataFrame([(x,) for x in texts], "x string")
+    got = rows.selectExpr("x", ld._integer_sql("x", "INT") + " AS n").withColumn("expected", parse_integer("x")).collect()
+    assert [r for r in got if r.n != r.expected] == []
+    assert sum(r.n is not None for r in got) == 8
