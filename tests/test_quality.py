@@ -12,7 +12,7 @@ from lfsurvey import schemas as S
 from lfsurvey.functions.text import parse_integer
 from lfsurvey.operators import imputation, indicators, inequality, ledger, revisions
 from lfsurvey.operators import loading as ld
-from lfsurvey.operators.deliveries import dedupe_lines
+from lfsurvey.operators.deliveries import dedupe_lines, latest_rows
 from lfsurvey.plans import jobs, persons
 from lfsurvey.plans.persons import AREA_KEYS, by_period
 
@@ -196,3 +196,20 @@ def test_integers_are_the_same_with_and_without_trimming(spark):
     got = rows.selectExpr("x", ld._integer_sql("x", "INT") + " AS n").withColumn("expected", parse_integer("x")).collect()
     assert [r for r in got if r.n != r.expected] == []
     assert sum(r.n is not None for r in got) == 8
+
+
+def test_latest_deliveries_are_picked_without_shuffling_lines(spark, capfd):
+    rows = [dict(file="a", line=0, when=T0, p02="1"), dict(file="a", line=0, when=T0 + dt.timedelta(days=1), p02="2")]
+    found = latest_rows(raw(spark, S.PERSON_COLUMNS, rows))
+    assert max(_shuffled_columns(capfd, found)) == 2
+    assert [r.p02 for r in found.collect()] == ["2"]
+
+
+def test_both_reports_are_made_from_lines_derived_once(spark, sf0001, tmp_path, monkeypatch):
+    derived = []
+    monkeypatch.setattr(persons, "report_lines", lambda *a, f=persons.report_lines: derived.append(a) or f(*a))
+    jobs.export_indicator_reports(spark, sf0001, str(tmp_path))
+    assert len(derived) == 1
+    for name, expected in (("ciudad", persons.indicators_by_city), ("nac", persons.indicators_national)):
+        written = spark.read.option("header", True).csv(str(tmp_path / f"indicadores_{name}"))
+        assert written.count() == expected(spark, sf0001).count() > 0
