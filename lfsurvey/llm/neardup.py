@@ -40,7 +40,7 @@ FREQUENCY_BUCKETS = 1 << 18
 DRAWS = 1 << 14
 PAIRS_AT_ONCE = 256
 COPY_BANDS, COPY_ROWS = 4, 3
-PARTS = 64
+PARTS, FINE_PARTS = 64, 2048
 
 
 @dataclass(frozen=True)
@@ -188,7 +188,7 @@ def signatures(docs: DataFrame, weights: ShingleWeights, bands: int = 12, rows:
                 band = textbytes.mix((drawn.reshape(n, bands, rows) * factors).sum(2, dtype=np.uint64)
                                      + np.arange(bands, dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays([
-                    ids.slice(first, n), pa.array([x.tobytes() for x in bag], pa.binary()), pa.array(np.bincount(row, weight, n)),
+                    ids.slice(first, n), pa.array([x.tobytes() for x in bag], pa.binary()), pa.array(np.bincount(row, weight, n).astype(float)),
                     pa.ListArray.from_arrays(np.arange(0, n * bands + 1, bands, dtype=np.int32),
                                              pa.array(band.reshape(-1).view(np.int64)))],
                     ["doc_id", "bag", "total", "bands"])
@@ -236,20 +236,34 @@ def _first_shingles(weights: ShingleWeights, texts_with: np.ndarray, threshold:
                 row, shingle, count = _bags(data, offsets)
                 order = np.lexsort((shingle, texts_with[(shingle >> np.uint64(46)).astype(np.int64)], row))
                 row, shingle, weight = row[order], shingle[order], weights.of(shingle, count)[order]
-                total = np.bincount(row, weight, n)
+                total = np.bincount(row, weight, n).astype(float)
                 before = np.cumsum(weight) - weight
                 left = total[row] - (before - before[np.searchsorted(row, row)])
                 early = np.flatnonzero(left >= threshold * total[row])
-                part = textbytes.mix(shingle) % np.uint64(PARTS)
-                parts = np.bincount(row * PARTS + part.astype(np.int64), weight, n * PARTS).reshape(n, PARTS)[row[early]]
+                part = (textbytes.mix(shingle) % np.uint64(FINE_PARTS)).astype(np.int64)
+                parts = np.bincount(row * PARTS + part % PARTS, weight, n * PARTS).reshape(n, PARTS).astype(np.float32)
+                heavy = weight >= weights.idf.max()
+                used, full = _marks(row, part, n), _marks(row[heavy], part[heavy], n)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).take(pa.array(row[early] + first)) for c in ("id", "class")),
                      pa.array(shingle[early].view(np.int64)), pa.array(left[early]), pa.array(total[row[early]]),
-                     pa.ListArray.from_arrays(np.arange(0, parts.size + 1, PARTS, dtype=np.int32), pa.array(parts.reshape(-1)))],
-                    ["id", "class", "shingle", "left", "total", "parts"])
+                     *(_lists(x[row[early]]) for x in (parts, used, full))],
+                    ["id", "class", "shingle", "left", "total", "parts", "used", "full"])
     return run
 
 
+def _marks(row: np.ndarray, part: np.ndarray, n_rows: int) -> np.ndarray:
+    """One bit for each of ``FINE_PARTS`` parts that occurs in a row, as rows of whole numbers."""
+    marks = np.zeros((n_rows, FINE_PARTS), bool)
+    marks[row, part] = True
+    return np.packbits(marks, axis=1).view(np.int64)
+
+
+def _lists(table: np.ndarray) -> pa.Array:
+    """The rows of ``table`` as lists."""
+    return pa.ListArray.from_arrays(np.arange(0, table.size + 1, table.shape[1], dtype=np.int32), pa.array(table.reshape(-1)))
+
+
 def pairs_across(texts: DataFrame, weights: ShingleWeights, threshold: float) -> DataFrame:
     """Pairs (``a`` < ``b``) of ``texts`` (``id``, ``class``, ``text``) of different classes that may be linked.
 
@@ -257,7 +271,9 @@ def pairs_across(texts: DataFrame, weights: ShingleWeights, threshold: float) ->
     texts share a weight of at least ``threshold / (1 + threshold)`` of both
     totals, and all of it lies at or after the first shingle that they share.
     Nor can they share more than the smaller of their weights in each of ``PARTS``
-    parts of all shingles, which rules out most pairs that are only half alike.
+    parts of all shingles, or any weight in those of ``FINE_PARTS`` parts that only one
+    of them uses.  So a large group of texts that are almost alike enough doesn't
+    have all its pairs compared.
     """
     texts_with = np.zeros(FREQUENCY_BUCKETS, np.int64)
     for bucket, n in _bucket_frequencies(texts).collect():
@@ -265,14 +281,18 @@ def pairs_across(texts: DataFrame, weights: ShingleWeights, threshold: float) ->
     threshold -= 1e-6  # sums of weights are rounded
     share = threshold / (1 + threshold)
     early = cut_lineage(texts.mapInArrow(_first_shingles(weights, texts_with, threshold),
-                                         "id long, class long, shingle long, left double, total double, parts array<double>"))
+                                         "id long, class long, shingle long, left double, total double, "
+                                         "parts array<float>, used array<long>, full array<long>"))
     light = early.where(F.col("left") >= 2 * share * F.col("total")).alias("x")
     heavy = early.alias("y")
+    needed = share * (F.col("x.total") + F.col("y.total"))
     common = F.aggregate(F.zip_with("x.parts", "y.parts", lambda a, b: F.least(a, b)), F.lit(0.0), lambda s, w: s + w)
+    # each part with a shingle of full weight that the other text doesn't use takes that weight from what they can share
+    own = lambda x, y: float(weights.idf.max()) * F.aggregate(
+        F.zip_with(f"{x}.full", f"{y}.used", lambda a, b: F.bit_count(a.bitwiseAND(F.bitwise_not(b)))), F.lit(0), lambda s, n: s + n)
     return light.join(heavy, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class"))
-                      & (F.struct("x.total", "x.id") < F.struct("y.total", "y.id"))
-                      & (F.least("x.left", "y.left") >= share * (F.col("x.total") + F.col("y.total")))
-                      & (common >= share * (F.col("x.total") + F.col("y.total")))) \
+                      & (F.struct("x.total", "x.id") < F.struct("y.total", "y.id")) & (F.least("x.left", "y.left") >= needed)
+                      & (F.col("x.total") - own("x", "y") >= needed) & (F.col("y.total") - own("y", "x") >= needed) & (common >= needed)) \
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
@@ -290,6 +310,11 @@ def _open_members(met: DataFrame, found: DataFrame) -> DataFrame:
     return placed.join(mixed, "bucket", "left_semi")
 
 
+def _links(found: DataFrame) -> DataFrame:
+    """One link from each node to its class, which say as much as all the links behind them."""
+    return found.select(F.col("node").alias("a"), F.col("class").alias("b"))
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int = 12, rows: int = 4) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among the near-duplicates linked to the document.
 
@@ -321,13 +346,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
     best = open_met.join(linked, "id").groupBy("bucket").agg(F.max(F.struct("links", "id", "class", "total")).alias("hub"))
     again = open_met.join(best, "bucket").where("class != hub.class").select("id", "total", "hub")
     texts = cut_lineage(docs.join(open_met.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi"))
-    near = cut_lineage(near.union(similarities(_stars(again, threshold), texts, weights).where(F.col("similarity") >= threshold)))
-    found = classes(near)
+    near = similarities(_stars(again, threshold), texts, weights).where(F.col("similarity") >= threshold)
+    found = classes(_links(found).union(near.select("a", "b")))
 
     rest = _open_members(met, found).select("id", "class").distinct() \
         .join(texts.select(F.col("doc_id").alias("id"), "text").hint("merge"), "id")
     more = similarities(pairs_across(rest, weights, threshold), texts, weights).where(F.col("similarity") >= threshold)
-    found = classes(near.union(more))
+    found = classes(_links(found).union(more.select("a", "b")))
 
     of_bag = representatives.join(found, F.col("doc_id") == F.col("node"), "left") \
         .select("bag", F.coalesce("class", "doc_id").alias("class_id"))

@@ -7,10 +7,11 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lfsurvey.llm import (chat, contamination, mixing, neardup, pii, repeats, secrets, sharding, templates, topk,
+from lfsurvey.llm import (chat, components, contamination, mixing, neardup, pii, repeats, secrets, sharding, templates, topk,
                           toxicity)
 
 
@@ -154,6 +155,34 @@ def test_near_copies_of_a_third_of_all_texts_match_brute_force(spark):
     assert expected.count(0) == 90
 
 
+def test_texts_almost_alike_enough_are_not_all_compared(spark):
+    rng = random.Random(13)
+    words = sentence(rng, 150).split()
+    texts = []
+    for i in range(60):
+        copy = list(words)
+        for place in rng.sample(range(5, 145, 7), 2):
+            copy[place] = f"edit{i}"
+        texts.append(" ".join(copy))
+    bags = [{tuple(t.split()[i:i + 5]) for i in range(146)} for t in texts]
+    linked = {(a, b) for b in range(60) for a in range(b) if len(bags[a] & bags[b]) >= 0.8 * len(bags[a] | bags[b])}
+    weights = neardup.ShingleWeights(np.ones(neardup.FREQUENCY_BUCKETS, np.float32))
+    found = {(r.a, r.b) for r in neardup.pairs_across(docs_of(spark, texts).selectExpr("doc_id id", "doc_id class", "text"), weights, 0.8).collect()}
+    assert linked <= found
+    assert len(found - linked) < 0.2 * 60 * 59 / 2
+
+
+def test_long_chains_of_links_take_few_rounds(spark, monkeypatch):
+    saved = []
+    monkeypatch.setattr(components, "cut_lineage", lambda df, save=components.cut_lineage: saved.append(1) or save(df))
+    rng = random.Random(14)
+    mixed = rng.sample(range(1000, 1040), 40)
+    links = [(i, i + 1) for i in range(100)] + list(zip(mixed, mixed[1:])) + [(2000, 2002), (2002, 2001), (3000, 3000)]
+    found = {r.node: r["class"] for r in components.classes(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {i: 0 for i in range(101)} | {i: 1000 for i in mixed} | {i: 2000 for i in (2000, 2001, 2002)}
+    assert len(saved) <= 30
+
+
 def test_documents_without_id_stay(spark):
     rows = [(1, "one two three four five six"), (2, "one two three four five six"), (None, "a text of its own here"),
             (None, None), (3, None)]
