@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lfsurvey.functions.text import clean_income
-from lfsurvey.operators.deliveries import LINE_KEYS
+from lfsurvey.operators.deliveries import LINE_KEYS, STRETCH_KEYS, by_stretch
 from lfsurvey.sinks import cut_lineage
 
 LINES_TOGETHER = 100_000
@@ -46,7 +46,14 @@ def fill_incomes(persons: DataFrame) -> DataFrame:
 
 
 def with_incomes(persons: DataFrame, incomes: DataFrame) -> DataFrame:
-    """``persons`` with the ``ingrl`` that :func:`fill_incomes` found for paid workers, NULL where it found none."""
-    found = incomes.select(*LINE_KEYS, F.col("income"), F.lit(True).alias("worker"))
-    income = F.when(F.col("worker"), F.col("income")).otherwise(F.col("ingrl"))
-    return persons.join(found, list(LINE_KEYS), "left").withColumn("ingrl", income).select(persons.columns)
+    """``persons`` with the ``ingrl`` that :func:`fill_incomes` found for paid workers, NULL where it found none.
+
+    Copies of a line are collapsed.  The incomes are dealt to tasks together with the persons and sorted before
+    them, so each person finds theirs in the row before, and the many columns of a person move only once.
+    """
+    found = incomes.select(*LINE_KEYS, F.col("income").alias("ingrl"), F.lit(False).alias("_person"))
+    rows = by_stretch(persons.withColumn("_person", F.lit(True)).unionByName(found, allowMissingColumns=True))
+    line = Window.partitionBy(*STRETCH_KEYS).orderBy("_person")
+    rows = rows.withColumns({"_before": F.lag("_person").over(line), "_income": F.lag("ingrl").over(line)})
+    income = F.when(F.col("_before").isNull(), F.col("ingrl")).otherwise(F.col("_income"))
+    return rows.where("_person AND NOT coalesce(_before, false)").withColumn("ingrl", income).select(persons.columns)

@@ -101,6 +101,16 @@ def test_incomes_come_evenly_from_comparable_persons(spark, monkeypatch):
     assert table == {k: got[k].income if k in got else r[7] for k, r in person.items()}
 
 
+def test_filled_incomes_reach_the_persons_in_one_shuffle(spark):
+    schema = "source_file string, file_modified timestamp, line_no int, condact int, ingrl double"
+    people = spark.createDataFrame([("f", T0, 1, 1, None), ("f", T0, 1, 1, None), ("f", T0, 2, 1, 5.0), ("f", T0, 3, 9, 7.0), ("f", T0, 4, 1, -1.0)], schema)
+    incomes = spark.createDataFrame([("f", T0, 1, 5.0), ("f", T0, 2, 5.0), ("f", T0, 4, None)], "source_file string, file_modified timestamp, line_no int, income double")
+    table = imputation.with_incomes(people, incomes)
+    assert sorted((r.line_no, r.ingrl) for r in table.collect()) == [(1, 5.0), (2, 5.0), (3, 7.0), (4, None)]
+    plan = table._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1 and "WindowGroupLimit" not in plan
+
+
 # ---------------------------------------------------------------- revisions
 
 def test_revisions_match_loading_everything_up_to_each_arrival(spark):
